@@ -135,15 +135,27 @@ def dataset_counts(wide: DataFrame, min_steps: int = DEFAULT_MIN_STEPS, batch_si
     return agg.withColumn("batches", F.ceil(F.col("wells") / F.lit(batch_size)).cast("long"))
 
 
-def history_features(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Lags 1 and 2 and the mean of the 20 previous examples of four features, same well only."""
-    narrow = wide.select("uwi", F.col(STEP).alias(POS), *HISTORY_COLUMNS)
-    spread, w = block_window(narrow, "uwi", back=HISTORY_SPAN, block_size=block_size)
+HISTORY_NAMES = tuple(f"{h}_{s}" for h in HISTORY_COLUMNS
+                      for s in (*(f"lag{k}" for k in HISTORY_LAGS), f"mean{HISTORY_SPAN}"))
+
+
+def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The examples with lags 1 and 2 and the mean of the 20 previous examples of four features.
+
+    Only the same well's earlier examples are used; values are NULL where no
+    earlier example exists.
+    """
+    spread, w = block_window(wide.withColumn(POS, F.col(STEP)), "uwi", back=HISTORY_SPAN,
+                             block_size=block_size)
     span = w.rowsBetween(-HISTORY_SPAN, -1)
     out = []
     for c in HISTORY_COLUMNS:
         out += [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k in HISTORY_LAGS]
         out.append(F.avg(c).over(span).alias(f"{c}_mean{HISTORY_SPAN}"))
-    return spread.select("uwi", POS, OWN, *out).filter(F.col(OWN)).select(
-        "uwi", F.col(POS).alias(STEP), *[c for c in [
-            f"{h}_{s}" for h in HISTORY_COLUMNS for s in ("lag1", "lag2", f"mean{HISTORY_SPAN}")]])
+    return spread.select(*wide.columns, OWN, *out).filter(F.col(OWN)).drop(OWN)
+
+
+def history_features(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Per example: uwi, step and the twelve history summaries."""
+    narrow = wide.select("uwi", STEP, *HISTORY_COLUMNS)
+    return with_history(narrow, block_size).select("uwi", STEP, *HISTORY_NAMES)

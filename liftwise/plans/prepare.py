@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.operators import examples as ex
+from liftwise.operators import fitting
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
 from liftwise.sources.tables import read_table
@@ -76,3 +77,11 @@ def examples_with_split(spark: SparkSession, root: str, min_steps: int = ws.DEFA
     wide = examples_of(spark, root)
     split = vm.split_wells(wide, min_steps, seed)
     return wide.join(F.broadcast(split), "uwi")
+
+
+def training_inputs(spark: SparkSession, root: str, min_steps: int = ws.DEFAULT_MIN_STEPS,
+                    seed: int = 42) -> DataFrame:
+    """Model inputs of the training set's examples with each well's split."""
+    wide = examples_of(spark, root)
+    split = vm.split_wells(wide, min_steps, seed)
+    return fitting.model_inputs(wide.join(split, "uwi"))
