@@ -75,7 +75,12 @@ def _evaluate(df: DataFrame, model: PolyModel, i: int) -> DataFrame:
 def search_iterates(wide: DataFrame, model: PolyModel, steps: int = STEPS,
                     min_steps: int = DEFAULT_MIN_STEPS) -> DataFrame:
     """One row per well with the per-well tail summary and every iterate's columns."""
-    state = well_tails(wide, min_steps).withColumns({
+    return search_from(well_tails(wide, min_steps), model, steps)
+
+
+def search_from(tails: DataFrame, model: PolyModel, steps: int = STEPS) -> DataFrame:
+    """Run the search from per-well rows holding ``last`` (the last example) and ``speed_floor``."""
+    state = tails.withColumns({
         "c0": F.col(f"last.{NEXT_CLOSE}"), "o0": F.col(f"last.{NEXT_OPEN}")})
     state = _evaluate(state, model, 0)
     for i in range(1, steps + 1):

@@ -41,7 +41,8 @@ def loss_curves(log: DataFrame) -> DataFrame:
     series = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.lit(split).alias("split"), F.col(col).alias("value"))
         for m in METRICS for split, col in (("train", m), ("validation", f"val_{m}"))]))
-    return rows.select("run_id", pos.alias("position"), "epoch", series.alias("s")).select(
+    positioned = rows.withColumn("position", pos)
+    return positioned.select("run_id", "position", "epoch", series.alias("s")).select(
         "run_id", "position", "epoch", "s.metric", "s.split", "s.value")
 
 

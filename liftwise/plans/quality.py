@@ -41,3 +41,47 @@ def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_wells_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the cycles run and approximately how many wellbores ran."""
     return sc.active_wells_daily(read_table(spark, root, "cycle_calc"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CYCLE_DUPLICATE_REPORT_SQL = """
+SELECT wellbore_id, cycle_index, count(*) AS copies, count(DISTINCT c) AS versions,
+       min(date_calc) AS first_date_calc, max(date_calc) AS last_date_calc
+FROM cycle_calc c GROUP BY wellbore_id, cycle_index HAVING count(*) > 1
+"""
+
+LATE_CALCULATED_CYCLES_SQL = """
+SELECT wellbore_id, cycle_index, start_time, date_calc,
+       CAST(date_calc - CAST(start_time AS DATE) AS INTEGER) AS lag_days
+FROM cycle_calc WHERE date_calc - CAST(start_time AS DATE) > 7
+"""
+
+WELL_CYCLE_SUMMARY_SQL = """
+SELECT wellbore_id, count(*) AS cycles,
+       count(*) FILTER (WHERE is_partial_cycle = 0 AND percent_cl_end_flow IS NOT NULL) AS complete,
+       count(*) FILTER (WHERE plunger_arrival_flag = 'Y') AS arrivals,
+       min(start_time) AS first_start, max(start_time) AS last_start, max(date_calc) AS last_date_calc
+FROM cycle_calc GROUP BY wellbore_id
+"""
+
+DAILY_WELL_PRODUCTION_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY wellbore_id, cycle_index
+                               ORDER BY date_calc DESC, gas_per_cycle DESC NULLS LAST) AS rn
+  FROM cycle_calc WHERE is_partial_cycle = 0)
+SELECT wellbore_id, CAST(start_time AS DATE) AS day, count(*) AS cycles,
+       coalesce(sum(gas_per_cycle) FILTER (WHERE isfinite(gas_per_cycle)), 0) AS gas_mcf,
+       coalesce(sum(flow_length / 3600.0) FILTER (WHERE isfinite(flow_length)), 0) AS flow_hours,
+       count(*) FILTER (WHERE plunger_arrival_flag = 'Y') AS arrivals
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""
+
+CYCLE_GAP_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT wellbore_id, start_time FROM cycle_calc),
+     l AS (SELECT wellbore_id, start_time AS gap_start,
+                  lead(start_time) OVER (PARTITION BY wellbore_id ORDER BY start_time) AS gap_end FROM s)
+SELECT wellbore_id, gap_start, gap_end,
+       (epoch(gap_end) - epoch(gap_start)) / 3600.0 AS gap_hours
+FROM l WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 3600.0 > 24
+"""

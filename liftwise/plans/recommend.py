@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from liftwise.operators import policy
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
-from liftwise.plans.prepare import examples_of
+from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
+from liftwise.schema import EXAMPLE_FEATURES
 from liftwise.session import job_folder
 from liftwise.sources.tables import read_table
 
@@ -110,3 +111,50 @@ def top_uplift(spark: SparkSession, root: str, k: int = 20, model_id: int | None
 def fleet_histograms(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """Hundred-bin well counts of gain, speeds and settings, with the fleet's total gain."""
     return policy.fleet_histograms(recommendation_report(spark, root, model_id))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# model is evaluated in long form: each term's factors are looked up by column
+# name and multiplied, so this checks the compiled column expressions.
+
+SCORE_CYCLES_SQL = EXAMPLES_CTE_SQL + f"""
+, m AS (SELECT model_id FROM model_terms GROUP BY model_id ORDER BY max(saved_at) DESC, model_id DESC LIMIT 1),
+t AS (SELECT row_number() OVER () AS tid, target, term, coalesce(coefficient, 0) AS c
+      FROM model_terms WHERE model_id = (SELECT model_id FROM m)),
+f AS (SELECT tid, trim(unnest(string_split(term, '*'))) AS factor FROM t WHERE term <> 'intercept'),
+lng AS (UNPIVOT (SELECT uwi, step, {", ".join(EXAMPLE_FEATURES)} FROM ex)
+        ON {", ".join(EXAMPLE_FEATURES)} INTO NAME name VALUE v),
+tv AS (SELECT lng.uwi, lng.step, f.tid, product(lng.v) AS p FROM f JOIN lng ON lng.name = f.factor
+       GROUP BY lng.uwi, lng.step, f.tid),
+pred AS (SELECT e.uwi, e.step, t.target,
+                sum(t.c * CASE WHEN t.term = 'intercept' THEN 1 ELSE tv.p END) AS y
+         FROM (SELECT uwi, step FROM ex) e CROSS JOIN t
+         LEFT JOIN tv ON tv.uwi = e.uwi AND tv.step = e.step AND tv.tid = t.tid
+         GROUP BY e.uwi, e.step, t.target),
+scored AS (SELECT p.uwi, p.step,
+                  coalesce(max(y) FILTER (WHERE target = 'rate'), 0) AS pred_rate,
+                  coalesce(max(y) FILTER (WHERE target = 'speed'), 0) AS pred_speed
+           FROM pred p GROUP BY p.uwi, p.step)
+"""
+
+_ERRORS_SQL = """
+count(*) AS examples,
+coalesce(avg(power(rate - pred_rate, 2)) FILTER (WHERE rate <> 0 AND NOT isnan(rate)), 0) AS rate_mse,
+coalesce(avg(power(speed - pred_speed, 2)) FILTER (WHERE speed <> 0 AND NOT isnan(speed)), 0) AS speed_mse,
+coalesce((coalesce(sum(power(rate - pred_rate, 2)) FILTER (WHERE rate <> 0 AND NOT isnan(rate)), 0)
+          + coalesce(sum(power(speed - pred_speed, 2)) FILTER (WHERE speed <> 0 AND NOT isnan(speed)), 0))
+         / nullif(count(*) FILTER (WHERE rate <> 0 AND NOT isnan(rate))
+                  + count(*) FILTER (WHERE speed <> 0 AND NOT isnan(speed)), 0), 0) AS pooled_mse
+"""
+
+SCORE_CYCLES_SELECT_SQL = SCORE_CYCLES_SQL + "SELECT uwi, step, pred_rate, pred_speed FROM scored"
+
+WELL_ERROR_BREAKDOWN_SQL = SCORE_CYCLES_SQL + f"""
+SELECT ex.uwi, {_ERRORS_SQL}
+FROM ex JOIN scored ON ex.uwi = scored.uwi AND ex.step = scored.step GROUP BY ex.uwi
+"""
+
+MODEL_ERROR_REPORT_SQL = SCORE_CYCLES_SQL + f"""
+SELECT 'all' AS split, {_ERRORS_SQL}
+FROM ex JOIN scored ON ex.uwi = scored.uwi AND ex.step = scored.step
+"""
