@@ -48,3 +48,26 @@ def streaming_last_settings(spark: SparkSession, root: str, out_dir: str | None
     cs.start_latest_settings(stream, os.path.join(folder, "updates"),
                              os.path.join(folder, "checkpoint")).awaitTermination()
     return cs.read_latest_settings(spark, os.path.join(folder, "updates"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) of the
+# final results, computed over the whole table at once.
+
+STREAMING_FLEET_DAILY_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM cycle_calc)
+SELECT date_calc, count(*) AS rows, count(DISTINCT (wellbore_id, cycle_index)) AS cycles,
+       count(DISTINCT wellbore_id) AS wells,
+       coalesce(sum(gas_per_cycle) FILTER (WHERE is_partial_cycle = 0 AND isfinite(gas_per_cycle)), 0) AS gas_mcf
+FROM d GROUP BY date_calc
+"""
+
+STREAMING_LAST_SETTINGS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY wellbore_id
+                               ORDER BY start_time DESC, cycle_index DESC, date_calc DESC,
+                                        percent_cl_end_flow DESC, csg_line_diff_max_si DESC NULLS LAST) AS rn
+  FROM cycle_calc WHERE is_partial_cycle = 0 AND percent_cl_end_flow IS NOT NULL)
+SELECT wellbore_id, start_time, cycle_index, date_calc,
+       percent_cl_end_flow AS last_close, csg_line_diff_max_si AS last_open
+FROM r WHERE rn = 1
+"""
