@@ -101,16 +101,20 @@ def policy_search(iterates: DataFrame, steps: int = STEPS) -> DataFrame:
     return iterates.select("uwi", F.explode(its).alias("it")).select("uwi", "it.*")
 
 
-def search_trace(search: DataFrame) -> DataFrame:
-    """Fleet totals per iteration: wells, total loss and total predicted rate gain over iteration 0."""
-    base = search.filter(F.col("iteration") == 0).select("uwi", F.col("pred_rate").alias("_r0"))
-    gains = search.join(base, "uwi", "left")
-    return gains.groupBy("iteration").agg(
+def search_trace(iterates: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Fleet totals per iteration: wells, total loss and total predicted rate gain over iteration 0.
+
+    Computed from the one-row-per-well iterates, so the search runs once.
+    """
+    its = F.array(*[F.struct(F.lit(i).alias("iteration"), F.col(f"l{i}").alias("loss"),
+                             (F.col(f"r{i}") - F.col("r0")).alias("gain"))
+                    for i in range(steps + 1)])
+    long = iterates.select(F.explode(its).alias("it")).select("it.*")
+    return long.groupBy("iteration").agg(
         F.count(F.lit(1)).cast("long").alias("wells"),
         F.sum("loss").alias("total_loss"),
-        F.sum(F.col("pred_rate") - F.col("_r0")).alias("total_rate_gain"),
-    ).select(F.col("iteration").cast("int").alias("iteration"), "wells", "total_loss",
-             F.when(F.col("iteration") == 0, F.lit(0.0)).otherwise(F.col("total_rate_gain")).alias("total_rate_gain"))
+        F.sum("gain").alias("total_rate_gain"),
+    ).select(F.col("iteration").cast("int").alias("iteration"), "wells", "total_loss", "total_rate_gain")
 
 
 def loss_sensitivity(iterates: DataFrame) -> DataFrame:
@@ -175,9 +179,12 @@ def fleet_histograms(report: DataFrame, bins: int = BINS) -> DataFrame:
             v = clip(v, *rng)
         series.append(F.struct(F.lit(name).alias("series"), v.alias("v")))
     long = report.select(F.explode(F.array(*series)).alias("s")).select("s.*").filter(F.col("v").isNotNull())
-    ranges = long.groupBy("series").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # One row per well and series: the range of a series is a window over it.
+    per_series = Window.partitionBy("series")
+    ranged = long.select("series", "v", F.min("v").over(per_series).alias("lo"),
+                         F.max("v").over(per_series).alias("hi"))
     width = F.col("hi") - F.col("lo")
-    binned = long.join(F.broadcast(ranges), "series").withColumn(
+    binned = ranged.withColumn(
         "bin", F.when(width == 0, F.lit(1)).otherwise(
             F.least(F.floor((F.col("v") - F.col("lo")) / width * F.lit(bins)) + 1, F.lit(bins))).cast("int"))
     counts = binned.groupBy("series", "bin", "lo", "hi").agg(

@@ -47,10 +47,17 @@ def chunk_examples(wide: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame
 
 
 def assemble(chunks: DataFrame, keys=("uwi",)) -> DataFrame:
-    """One row per well from chunked rows: x and y in step order, and num_time_steps."""
-    grouped = chunks.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("chunk", "x", "y"))).alias("c"),
-        F.max("num_time_steps").alias("num_time_steps"))
+    """One row per well from chunked rows: x and y in step order, and num_time_steps.
+
+    When the chunks carry ``finite``, a well with any non-finite value is left out.
+    """
+    aggs = [F.sort_array(F.collect_list(F.struct("chunk", "x", "y"))).alias("c"),
+            F.max("num_time_steps").alias("num_time_steps")]
+    if "finite" in chunks.columns:
+        aggs.append(F.bool_and("finite").alias("_ok"))
+    grouped = chunks.groupBy(*keys).agg(*aggs)
+    if "finite" in chunks.columns:
+        grouped = grouped.filter(F.col("_ok"))
     return grouped.select(
         *keys, F.flatten(F.transform("c", lambda s: s["x"])).alias("x"),
         F.flatten(F.transform("c", lambda s: s["y"])).alias("y"),

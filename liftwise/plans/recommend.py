@@ -70,7 +70,7 @@ def policy_search(spark: SparkSession, root: str, model_id: int | None = None,
 
 def search_trace(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """Fleet totals of loss and rate gain per search iteration."""
-    return policy.search_trace(policy_search(spark, root, model_id))
+    return policy.search_trace(iterates_of(spark, root, model_id))
 
 
 def recommendation_report(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftwise.operators import sequences as sq
 from liftwise.operators.examples import wells_with_examples
@@ -22,9 +22,7 @@ def sequence_chunks(spark: SparkSession, root: str, min_steps: int = DEFAULT_MIN
 
 def sequence_rows(spark: SparkSession, root: str, min_steps: int = DEFAULT_MIN_STEPS) -> DataFrame:
     """One-row-per-well sequences of the stored wells, without publishing them."""
-    chunks = sequence_chunks(spark, root, min_steps)
-    bad = chunks.groupBy("uwi").agg(F.bool_and("finite").alias("ok")).filter(~F.col("ok"))
-    return sq.assemble(chunks.join(bad, "uwi", "left_anti").drop("finite"))
+    return sq.assemble(sequence_chunks(spark, root, min_steps))
 
 
 def training_snapshot_job(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -57,9 +55,11 @@ def unpack_sequences(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def left_pad_batches(spark: SparkSession, root: str, batch_size: int = 4) -> DataFrame:
     """Well sequences in batches, padded at the front to the batch's longest well."""
-    return sq.left_pad_batches(sequence_rows(spark, root), batch_size)
+    # The sequences feed both the ranking of wells and the padding, so they are read once.
+    return sq.left_pad_batches(sequence_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK), batch_size)
 
 
 def preview_sequences(spark: SparkSession, root: str, n: int = 5, steps: int = 100) -> DataFrame:
     """The first few well sequences, each cut to its first steps."""
-    return sq.preview_sequences(sequence_rows(spark, root), n, steps)
+    # The sequences feed both the choice of wells and the preview, so they are read once.
+    return sq.preview_sequences(sequence_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK), n, steps)

@@ -32,14 +32,28 @@ def cycle_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+# Distinct rows seen so far are kept in this many buckets of calculation day; a
+# batch reads only the buckets of the days it brings.
+DAY_BUCKETS = 64
+
+
+def day_bucket() -> F.Column:
+    return F.pmod(F.datediff(F.col("date_calc"), F.lit("1970-01-01").cast("date")), F.lit(DAY_BUCKETS))
+
+
 def _daily_delta(state: str):
     rows_dir, delta_dir = f"{state}/rows", f"{state}/deltas"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.select(*ROW_COLUMNS).dropDuplicates()
+        distinct_rows = batch.select(*ROW_COLUMNS).dropDuplicates().persist()
+        fresh = distinct_rows
+        # At most DAY_BUCKETS small integers: the state partitions this batch touches.
+        buckets = [r[0] for r in distinct_rows.select(day_bucket()).distinct().collect()]
         if path_exists(spark, rows_dir):
-            prior = spark.read.parquet(rows_dir).filter(F.col("batch") < F.lit(batch_id)).select(*ROW_COLUMNS)
+            prior = (spark.read.parquet(rows_dir)
+                     .filter(F.col("day_bucket").isin(buckets) & (F.col("batch") < F.lit(batch_id)))
+                     .select(*ROW_COLUMNS))
             same = [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ROW_COLUMNS]
             fresh = fresh.alias("n").join(prior.alias("p"), same, "left_anti")
             seen_cycles = prior.select("date_calc", "wellbore_id", "cycle_index").distinct()
@@ -61,9 +75,11 @@ def _daily_delta(state: str):
         delta = by_rows.join(by_cycles, "date_calc", "left").join(by_wells, "date_calc", "left")
         (delta.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(delta_dir))
-        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date_calc", "batch").parquet(rows_dir))
+        (fresh.select("*", day_bucket().alias("day_bucket"), F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day_bucket", "batch").parquet(rows_dir))
         fresh.unpersist()
+        distinct_rows.unpersist()
     return run
 
 
