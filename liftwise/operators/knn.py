@@ -19,8 +19,11 @@ one task, as before; a well of n rows costs (n / BLOCK_ROWS)^2 bounded tasks.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,10 @@ from liftwise.schema import FEATURES
 BLOCK_ROWS = 1024
 NEIGHBOURS = 2
 
+# The per-block function runs in Python workers, which need only NumPy and
+# pandas: it is shipped by value rather than imported from this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CANDIDATES = T.StructType([
     T.StructField("uwi", T.StringType()),
     T.StructField("pos", T.LongType()),
@@ -53,15 +60,20 @@ def _nearest_in_block(features: int, k: int):
         xr = np.vstack(rec["_x"].to_numpy()).astype(float)
         xd = np.vstack(don["_x"].to_numpy()).astype(float)
         mr, md = ~np.isnan(xr), ~np.isnan(xd)
-        ar, ad = np.where(mr, xr, 0.0), np.where(md, xd, 0.0)
-        fr, fd = mr.astype(float), md.astype(float)
-        shared = fr @ fd.T
+        # Finite readings enter the sums; a shared infinite reading makes the
+        # distance infinite, which still ranks (ties go to the earlier row).
+        fin_r, fin_d = np.isfinite(xr), np.isfinite(xd)
+        ar, ad = np.where(fin_r, xr, 0.0), np.where(fin_d, xd, 0.0)
+        fr, fd = fin_r.astype(float), fin_d.astype(float)
+        shared = mr.astype(float) @ md.T.astype(float)
         sq = (ar * ar) @ fd.T + fr @ (ad * ad).T - 2.0 * (ar @ ad.T)
+        infinite = ((mr & ~fin_r).astype(float) @ md.T.astype(float)
+                    + mr.astype(float) @ (md & ~fin_d).T.astype(float)) > 0
         with np.errstate(divide="ignore", invalid="ignore"):
             dist = np.sqrt(np.maximum(sq, 0.0) * features / shared)
-        dist[shared == 0] = np.inf
+        dist[infinite] = np.inf
         rpos, dpos = rec["pos"].to_numpy(), don["pos"].to_numpy()
-        dist[rpos[:, None] == dpos[None, :]] = np.inf
+        invalid = (shared == 0) | (rpos[:, None] == dpos[None, :])
         out = []
         for f in range(xr.shape[1]):
             need = np.nonzero(~mr[:, f])[0]
@@ -71,12 +83,14 @@ def _nearest_in_block(features: int, k: int):
             if have.size == 0:
                 continue
             sub = dist[np.ix_(need, have)]
-            # Order donors by (distance, position): lexsort on a stable position order.
-            order = np.lexsort((np.broadcast_to(dpos[have], sub.shape), sub), axis=1)[:, :k]
+            bad = invalid[np.ix_(need, have)]
+            # Valid donors first, then by distance, then by position.
+            order = np.lexsort((np.broadcast_to(dpos[have], sub.shape), sub, bad), axis=1)[:, :k]
             chosen_d = np.take_along_axis(sub, order, axis=1)
+            chosen_bad = np.take_along_axis(bad, order, axis=1)
             for i, row in enumerate(need):
                 for j in range(order.shape[1]):
-                    if np.isfinite(chosen_d[i, j]):
+                    if not chosen_bad[i, j]:
                         donor = have[order[i, j]]
                         out.append((rec["uwi"].iat[row], int(rpos[row]), f, float(chosen_d[i, j]),
                                     int(dpos[donor]), float(xd[donor, f])))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftwise.operators import policy
+from liftwise.operators import caller_model, policy
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
 from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
@@ -158,3 +158,18 @@ MODEL_ERROR_REPORT_SQL = SCORE_CYCLES_SQL + f"""
 SELECT 'all' AS split, {_ERRORS_SQL}
 FROM ex JOIN scored ON ex.uwi = scored.uwi AND ex.step = scored.step
 """
+
+
+def sequence_model_policy_search(spark: SparkSession, root: str, model=None, model_id: int | None = None,
+                                 steps: int = policy.STEPS,
+                                 min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
+    """The per-well search run through a caller's sequence model (default: the stored polynomial model).
+
+    ``model`` follows ``operators.caller_model.SequenceModel``: it reads a
+    well's last ``model.context`` examples and predicts the next rate and speed.
+    """
+    wide = examples_of(spark, root)
+    if model is None:
+        model = caller_model.PolynomialSequenceModel(stored_model(spark, root, model_id).terms)
+    floors = ws.well_tails(wide, min_steps).select("uwi", "speed_floor")
+    return caller_model.search_with_model(wide, floors, model, steps)

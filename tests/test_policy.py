@@ -93,3 +93,14 @@ def test_unknown_term_is_an_error(spark):
         assert "no_such_column" in str(e)
     else:
         raise AssertionError("an unknown column must be rejected")
+
+
+def test_sequence_model_search_agrees_with_polynomial_search(spark, sf001):
+    from liftwise.plans import recommend
+    closed = {(r["uwi"], r["iteration"]): r for r in recommend.policy_search(spark, sf001).collect()}
+    numeric = recommend.sequence_model_policy_search(spark, sf001).collect()
+    assert len(numeric) == len(closed) > 0
+    for r in numeric:
+        c = closed[(r["uwi"], r["iteration"])]
+        for col in ("close", "open", "pred_rate", "pred_speed", "loss"):
+            assert math.isclose(r[col], c[col], rel_tol=1e-6, abs_tol=1e-6), (col, r[col], c[col])
