@@ -59,6 +59,7 @@ def write_per_well_csv(rows: DataFrame, target: str, order: list[str], key: str
         dest = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, f"{well}.csv"))
         if fs.exists(dest):
             fs.delete(dest, True)
+        fs.mkdirs(dest.getParent())
         fs.rename(status.getPath(), dest)
         written.append(well)
     fs.delete(stage, True)
