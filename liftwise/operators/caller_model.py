@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftwise.operators.examples import BACK, STEP
+from liftwise.operators.examples import BACK, STEP, with_named_features
 from liftwise.schema import EXAMPLE_FEATURES, NEXT_CLOSE, NEXT_OPEN
 
 # The search function and the models run in Python workers that need only
@@ -116,7 +116,7 @@ def search_with_model(wide: DataFrame, floors: DataFrame, model: SequenceModel,
     ``wide`` are the examples, ``floors`` one row per searched well (uwi,
     speed_floor). Only each well's last ``model.context`` examples are read.
     """
-    tail = wide.filter(F.col(BACK) < F.lit(int(model.context))).select(
+    tail = with_named_features(wide.filter(F.col(BACK) < F.lit(int(model.context)))).select(
         "uwi", STEP, *EXAMPLE_FEATURES)
     rows = tail.join(floors.select("uwi", "speed_floor"), "uwi")
     return rows.groupBy("uwi").applyInPandas(_search_well(model, steps), SEARCH_SCHEMA)

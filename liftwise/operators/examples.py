@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.clean import (
-    clip, fill_missing, greater_than, less_than, replace_non_finite)
+from liftwise.functions.clean import fill_missing, greater_than, less_than, replace_non_finite
 from liftwise.operators.sequence import (
     DEFAULT_BLOCK_SIZE, OWN, POS, SEQ_LEN, block_window, with_positions)
 from liftwise.schema import (
-    CLOSE_TRIGGER, EXAMPLE_FEATURES, FEATURES, NEXT_CLOSE, NEXT_OPEN, OPEN_TRIGGER)
+    CLOSE_TRIGGER, FEATURES, NEXT_CLOSE, NEXT_OPEN, OPEN_TRIGGER)
 
 STORE_PREFIX = "store/"
 LANDING_PREFIX = "landing/"
@@ -41,26 +40,54 @@ EXAMPLES = "examples"
 BACK = "back"
 
 
+# Position of each feature in the example's feature array.
+FEATURE_INDEX = {name: i for i, name in enumerate(FEATURES)}
+FEATURE_ARRAY = "f"
+
+
+def feature(name: str, array: str = FEATURE_ARRAY) -> Column:
+    """One feature of a row's feature array, by name."""
+    return F.col(array)[FEATURE_INDEX[name]]
+
+
 def rows_under(extract: DataFrame, prefix: str) -> DataFrame:
     """Extract rows of the files under ``prefix`` (pushed to the scan as a prefix filter)."""
     return extract.filter(F.col("object_key").startswith(prefix))
 
 
-def cleaned_features(df: DataFrame) -> DataFrame:
-    """NULL becomes -1, then every feature is clamped to [-1e6, 1e6]; NaN stays NaN."""
+def _clean_value(v: Column) -> Column:
     lo, hi = INPUT_RANGE
+    x = fill_missing(v)
+    return F.when(F.isnan(x), x).otherwise(F.greatest(F.least(x, F.lit(hi)), F.lit(lo)))
+
+
+def _publish_value(v: Column, lo: float, hi: float) -> Column:
+    x = replace_non_finite(v)
+    return F.greatest(F.least(x, F.lit(hi)), F.lit(lo))
+
+
+def cleaned_feature_array(df: DataFrame) -> DataFrame:
+    """The 77 features as one array ``f``: NULL becomes -1, then values are clamped to
+    [-1e6, 1e6]; NaN stays NaN. One array expression keeps the generated code small."""
     keep = [c for c in df.columns if c not in FEATURES]
-    return df.select(*keep, *[clip(fill_missing(c), lo, hi).alias(c) for c in FEATURES])
+    return df.select(*keep, F.transform(F.array(*[F.col(c) for c in FEATURES]), _clean_value).alias(FEATURE_ARRAY))
 
 
-def plausibility_tests() -> dict[str, Column]:
+def cleaned_features(df: DataFrame) -> DataFrame:
+    """NULL becomes -1, then every feature is clamped to [-1e6, 1e6]; NaN stays NaN (named columns)."""
+    arr = cleaned_feature_array(df)
+    keep = [c for c in arr.columns if c != FEATURE_ARRAY]
+    return arr.select(*keep, *[feature(c).alias(c) for c in FEATURES])
+
+
+def plausibility_tests(value=feature) -> dict[str, Column]:
     """Name of each plausibility test and the condition a row must meet to pass it."""
     return {
-        "shutin": greater_than("shutin_length", MIN_LENGTH),
-        "flow": greater_than("flow_length", MIN_LENGTH),
-        "speed": greater_than("plunger_speed", MIN_LENGTH),
-        "open": greater_than(OPEN_TRIGGER, MIN_LENGTH),
-        "leak": less_than("leaking_valve", MAX_LEAK),
+        "shutin": greater_than(value("shutin_length"), MIN_LENGTH),
+        "flow": greater_than(value("flow_length"), MIN_LENGTH),
+        "speed": greater_than(value("plunger_speed"), MIN_LENGTH),
+        "open": greater_than(value(OPEN_TRIGGER), MIN_LENGTH),
+        "leak": less_than(value("leaking_valve"), MAX_LEAK),
     }
 
 
@@ -75,26 +102,26 @@ def build_examples(extract: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
                    partitions: int | None = None) -> DataFrame:
     """Wide examples of the stored wells.
 
-    Columns: uwi, cycle_index, starttime, step, the 77 features, next_close,
-    next_open, rate, speed, and ``examples`` (the well's example count) and
-    ``back`` (examples after this one), which let later stages select a
-    well's last examples without a per-well window.
+    Columns: uwi, cycle_index, starttime, step, ``f`` (the 77 features in
+    order), next_close, next_open, rate, speed, and ``examples`` (the well's
+    example count) and ``back`` (examples after this one), which let later
+    stages select a well's last examples without a per-well window.
     """
-    kept = plausible(cleaned_features(rows_under(extract, STORE_PREFIX).select(
+    kept = plausible(cleaned_feature_array(rows_under(extract, STORE_PREFIX).select(
         "uwi", "cycle_index", "starttime", *FEATURES)))
     positioned = with_positions(kept, "uwi", list(ORDER), partitions=partitions)
     spread, w = block_window(positioned, "uwi", ahead=2, block_size=block_size)
 
-    def lead1(c):
-        return F.lead(c, 1).over(w)
+    def lead1(name):
+        return F.lead(feature(name), 1).over(w)
 
-    def lead2(c):
-        return F.lead(c, 2).over(w)
+    def lead2(name):
+        return F.lead(feature(name), 2).over(w)
 
     rate = F.try_divide(lead1("gas_per_cycle") * F.lit(SECONDS_PER_DAY),
                         lead1("flow_length") + lead2("shutin_length"))
     with_leads = spread.select(
-        "uwi", "cycle_index", "starttime", POS, SEQ_LEN, OWN, *FEATURES,
+        "uwi", "cycle_index", "starttime", POS, SEQ_LEN, OWN, FEATURE_ARRAY,
         lead1(CLOSE_TRIGGER).alias(NEXT_CLOSE),
         lead2(OPEN_TRIGGER).alias(NEXT_OPEN),
         rate.alias("rate"),
@@ -106,20 +133,29 @@ def build_examples(extract: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
     return with_leads.select(
         "uwi", "cycle_index", "starttime",
         F.col(POS).alias(STEP),
-        *[clip(replace_non_finite(c), flo, fhi).alias(c) for c in EXAMPLE_FEATURES],
-        *[clip(replace_non_finite(c), llo, lhi).alias(c) for c in ("rate", "speed")],
+        F.transform(FEATURE_ARRAY, lambda v: _publish_value(v, flo, fhi)).alias(FEATURE_ARRAY),
+        *[_publish_value(F.col(c), flo, fhi).alias(c) for c in (NEXT_CLOSE, NEXT_OPEN)],
+        *[_publish_value(F.col(c), llo, lhi).alias(c) for c in ("rate", "speed")],
         n_examples.alias(EXAMPLES),
         (n_examples - 1 - F.col(POS)).alias(BACK),
     )
 
 
-def feature_array(cols=FEATURES) -> Column:
-    return F.array(*[F.col(c) for c in cols])
+def example_value(name: str, prefix: str = "") -> Column:
+    """An example column by name: a feature from the array, or a named column."""
+    if name in FEATURE_INDEX:
+        return F.col(f"{prefix}{FEATURE_ARRAY}")[FEATURE_INDEX[name]]
+    return F.col(f"{prefix}{name}")
+
+
+def with_named_features(wide: DataFrame, names=FEATURES) -> DataFrame:
+    """The examples with the given features also as named columns."""
+    return wide.select("*", *[feature(c).alias(c) for c in names])
 
 
 def examples_as_arrays(wide: DataFrame) -> DataFrame:
     """The published form: uwi, step, features (77 values), next_close, next_open, rate, speed."""
-    return wide.select("uwi", STEP, feature_array().alias("features"),
+    return wide.select("uwi", STEP, F.col(FEATURE_ARRAY).alias("features"),
                        NEXT_CLOSE, NEXT_OPEN, "rate", "speed")
 
 

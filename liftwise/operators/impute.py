@@ -11,14 +11,13 @@ from liftwise.schema import FEATURES
 EMPTY_DEFAULT = 100.0
 
 
-def _present(c: str):
-    return F.col(c).isNotNull() & ~F.isnan(c)
-
-
 def empty_features(rows: DataFrame, key: str = "uwi", features=FEATURES) -> DataFrame:
-    """One row per key with a flag per feature: True when no row of the key holds a value."""
-    return rows.groupBy(key).agg(*[
-        (F.count(F.when(_present(c), F.lit(1))) == 0).alias(f"_empty_{i}") for i, c in enumerate(features)])
+    """One row per key with ``_empty``: per feature, True when no row of the key holds a value."""
+    present = F.transform(F.array(*[F.col(c) for c in features]), lambda v: v.isNotNull() & ~F.isnan(v))
+    long = rows.select(key, F.posexplode(present).alias("i", "p"))
+    per_feature = long.groupBy(key, "i").agg(F.max(F.col("p").cast("int")).alias("any"))
+    return per_feature.groupBy(key).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("i", "any"))), lambda s: s["any"] == 0).alias("_empty"))
 
 
 def fill_empty_columns(rows: DataFrame, key: str = "uwi", features=FEATURES,
@@ -27,9 +26,11 @@ def fill_empty_columns(rows: DataFrame, key: str = "uwi", features=FEATURES,
     flags = empty_features(rows, key, features)
     # One row of flags per well; Spark broadcasts it when small, else shuffles.
     joined = rows.join(flags, key)
-    return joined.select(*[c for c in rows.columns if c not in features], *[
-        F.when(F.col(f"_empty_{i}"), F.lit(default)).otherwise(F.col(c)).alias(c)
-        for i, c in enumerate(features)])
+    filled = F.transform(F.array(*[F.col(c) for c in features]),
+                         lambda v, i: F.when(F.col("_empty")[i], F.lit(default)).otherwise(v))
+    keep = [c for c in rows.columns if c not in features]
+    return joined.select(*keep, filled.alias("_filled")).select(
+        *keep, *[F.col("_filled")[i].alias(c) for i, c in enumerate(features)])
 
 
 def fill_empty_store_rows(extract: DataFrame) -> DataFrame:

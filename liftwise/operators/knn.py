@@ -107,8 +107,8 @@ def knn_impute(rows: DataFrame, key: str = "uwi", features=FEATURES, k: int = NE
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Rows with missing (NULL or NaN) features filled from the k nearest rows of the same well."""
     filled = fill_empty_columns(rows, key, features)
-    vec = F.array(*[F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)).cast("double")
-                    for c in features])
+    vec = F.transform(F.array(*[F.col(c).cast("double") for c in features]),
+                      lambda v: F.when(F.isnan(v), F.lit(None)).otherwise(v))
     positioned = with_positions(filled.withColumn("_x", vec), key, list(ORDER))
     blocks = F.ceil(F.col(SEQ_LEN) / F.lit(block_rows)).cast("int")
     own_block = F.floor(F.col(POS) / F.lit(block_rows)).cast("int")

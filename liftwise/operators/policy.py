@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.functions.clean import clip
+from liftwise.operators.examples import example_value
 from liftwise.operators.value_model import PolyModel
 from liftwise.operators.well_state import DEFAULT_MIN_STEPS, well_tails
 from liftwise.schema import NEXT_CLOSE, NEXT_OPEN
@@ -43,7 +44,7 @@ def _env(close: Column, open_: Column):
             return close
         if name == NEXT_OPEN:
             return open_
-        return F.col(f"last.{name}")
+        return example_value(name, prefix="last.")
     return env
 
 
@@ -143,7 +144,7 @@ def recommendations(iterates: DataFrame, steps: int = STEPS) -> DataFrame:
         (F.col(f"o{k}") - F.col("o0")).alias("diff_csg_minus_line"),
         "avg_excess_off_time", "si_time_std", "avg_vent_seconds",
         F.col(f"gt{k}").alias("dloss_dt"),
-        F.col("last.fdt").alias("last_cycle_time"),
+        example_value("fdt", prefix="last.").alias("last_cycle_time"),
         F.col(f"l{k}").alias("policy_loss"),
     )
 

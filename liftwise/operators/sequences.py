@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwise.operators.examples import EXAMPLES, STEP
+from liftwise.operators.examples import EXAMPLES, FEATURE_ARRAY, STEP
 from liftwise.schema import EXAMPLE_FEATURES, FEATURES, LABELS, NEXT_CLOSE, NEXT_OPEN
 
 CHUNK_STEPS = 4096
@@ -36,7 +36,8 @@ def chunk_examples(wide: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame
     steps = wide.select(
         "uwi", STEP, F.col(EXAMPLES).cast("long").alias("num_time_steps"),
         F.floor(F.col(STEP) / F.lit(chunk_steps)).cast("long").alias("chunk"),
-        _floats(EXAMPLE_FEATURES).alias("x1"), _floats(LABELS).alias("y1"))
+        F.concat(F.col(FEATURE_ARRAY), F.array(NEXT_CLOSE, NEXT_OPEN)).cast("array<float>").alias("x1"),
+        _floats(LABELS).alias("y1"))
     grouped = steps.groupBy("uwi", "chunk").agg(
         F.max("num_time_steps").alias("num_time_steps"),
         F.sort_array(F.collect_list(F.struct(STEP, "x1", "y1"))).alias("items"))

@@ -97,25 +97,23 @@ def active_wells_daily(cycles: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
 
 
 def well_feature_profile(rows: DataFrame, features=FEATURES, key: str = "uwi") -> DataFrame:
-    """Per key and feature: rows, NULLs, NaNs, infinities, finite values and their min, max and mean."""
-    aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
-    for i, c in enumerate(features):
-        col = F.col(c)
-        fin = is_finite(c)
-        aggs += [
-            _count_if(col.isNull()).alias(f"_nl{i}"),
-            _count_if(F.isnan(col)).alias(f"_nn{i}"),
-            _count_if(F.abs(col) == F.lit(float("inf"))).alias(f"_in{i}"),
-            _count_if(fin).alias(f"_fi{i}"),
-            F.min(F.when(fin, col)).alias(f"_mi{i}"),
-            F.max(F.when(fin, col)).alias(f"_ma{i}"),
-            F.avg(F.when(fin, col)).alias(f"_me{i}"),
-        ]
-    wide = rows.groupBy(key).agg(*aggs)
-    long = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col("_rows").alias("rows"), F.col(f"_nl{i}").alias("nulls"),
-                 F.col(f"_nn{i}").alias("nans"), F.col(f"_in{i}").alias("infinities"),
-                 F.col(f"_fi{i}").alias("finite"), F.col(f"_mi{i}").alias("min"),
-                 F.col(f"_ma{i}").alias("max"), F.col(f"_me{i}").alias("mean"))
-        for i, c in enumerate(features)]))
-    return wide.select(key, long.alias("p")).select(key, "p.*")
+    """Per key and feature: rows, NULLs, NaNs, infinities, finite values and their min, max and mean.
+
+    Rows are unpivoted into (feature, value) pairs and aggregated per key and
+    feature; partial aggregation keeps the shuffle to one row per key, feature
+    and task.
+    """
+    long = rows.select(key, F.posexplode(F.array(*[F.col(c) for c in features])).alias("i", "v"))
+    fin = is_finite("v")
+    v = F.col("v")
+    agg = long.groupBy(key, "i").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        _count_if(v.isNull()).alias("nulls"),
+        _count_if(F.isnan(v)).alias("nans"),
+        _count_if(F.abs(v) == F.lit(float("inf"))).alias("infinities"),
+        _count_if(fin).alias("finite"),
+        F.min(F.when(fin, v)).alias("min"), F.max(F.when(fin, v)).alias("max"),
+        F.avg(F.when(fin, v)).alias("mean"))
+    names = F.array(*[F.lit(c) for c in features])
+    return agg.select(key, names[F.col("i")].alias("feature"), "rows", "nulls", "nans", "infinities",
+                      "finite", "min", "max", "mean")

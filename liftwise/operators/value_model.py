@@ -15,8 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.operators.examples import BACK, EXAMPLES, STEP
-from liftwise.schema import EXAMPLE_FEATURES
+from liftwise.operators.examples import BACK, EXAMPLES, FEATURE_ARRAY, STEP, example_value
+from liftwise.schema import EXAMPLE_FEATURES, FEATURES
 
 TARGETS = ("rate", "speed")
 INTERCEPT = "intercept"
@@ -28,7 +28,7 @@ Env = Callable[[str], Column]
 
 
 def default_env(name: str) -> Column:
-    return F.col(name)
+    return example_value(name)
 
 
 @dataclass
@@ -170,21 +170,15 @@ def split_wells(wide: DataFrame, min_steps: int = 1000, seed: int = 42,
 
 
 def feature_statistics(wide: DataFrame, features=EXAMPLE_FEATURES) -> DataFrame:
-    """Mean, population standard deviation and count of each example feature."""
-    aggs = []
-    for i, c in enumerate(features):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}"), F.count(c).alias(f"n{i}")]
-    row = wide.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"m{i}").alias("mean"),
-                 F.col(f"s{i}").alias("stddev"), F.col(f"n{i}").cast("long").alias("examples"))
-        for i, c in enumerate(features)]))
-    return row.select(rows.alias("r")).select("r.*")
-
-
-def standardized(c: str, stats: Mapping[str, tuple[float, float]]) -> Column:
-    """(value - mean) / stddev, and 0 when stddev is 0."""
-    mean, std = stats[c]
-    if not std:
-        return F.lit(0.0)
-    return (F.col(c) - F.lit(mean)) / F.lit(std)
+    """Mean, population standard deviation and count of each example feature.
+
+    Each example is unpivoted into (feature, value) pairs and aggregated per
+    feature; map-side partial aggregation leaves one small row per feature and
+    task to shuffle.
+    """
+    values = F.concat(F.col(FEATURE_ARRAY), F.array(*[F.col(c) for c in features[len(FEATURES):]]))
+    long = wide.select(F.posexplode(values).alias("i", "v"))
+    stats = long.groupBy("i").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("stddev"),
+                                  F.count("v").cast("long").alias("examples"))
+    names = F.array(*[F.lit(c) for c in features])
+    return stats.select(names[F.col("i")].alias("feature"), "mean", "stddev", "examples")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.clean import clip
 from liftwise.operators.examples import (
-    BACK, EXAMPLES, STEP, STORE_PREFIX, cleaned_features, plausibility_tests, rows_under)
+    BACK, EXAMPLES, FEATURE_ARRAY, STEP, STORE_PREFIX, cleaned_feature_array, feature, plausibility_tests,
+    rows_under)
 from liftwise.operators.sequence import DEFAULT_BLOCK_SIZE, OWN, POS, block_window
-from liftwise.schema import EXAMPLE_FEATURES, FEATURES, NEXT_CLOSE, NEXT_OPEN
+from liftwise.schema import FEATURES, NEXT_CLOSE, NEXT_OPEN
 
 DEFAULT_MIN_STEPS = 1000
 
@@ -60,9 +61,9 @@ def well_tails(wide: DataFrame, min_steps: int = DEFAULT_MIN_STEPS) -> DataFrame
         F.max(EXAMPLES).alias(EXAMPLES),
         F.avg(F.when(recent, F.col("rate"))).alias("mean_rate"),
         F.avg(F.when(recent, F.col("speed"))).alias("mean_speed"),
-        F.avg(F.when(diag, F.col("fall_est_diff_mins"))).alias("avg_excess_off_time"),
-        F.stddev_pop(F.when(diag, F.col("shutin_length"))).alias("si_time_std"),
-        F.avg(F.when(diag, F.col("well_vent_sec"))).alias("avg_vent_seconds"),
+        F.avg(F.when(diag, feature("fall_est_diff_mins"))).alias("avg_excess_off_time"),
+        F.stddev_pop(F.when(diag, feature("shutin_length"))).alias("si_time_std"),
+        F.avg(F.when(diag, feature("well_vent_sec"))).alias("avg_vent_seconds"),
         F.max_by(F.struct(*[F.col(c) for c in last_cols]), -F.col(BACK)).alias("last"),
     )
     return agg.withColumn("speed_floor", speed_floor(F.col("mean_speed")))
@@ -85,14 +86,13 @@ def last_settings(wide: DataFrame, min_steps: int = 1) -> DataFrame:
     return wide.filter((F.col(EXAMPLES) >= F.lit(min_steps)) & (F.col(BACK) == 0)).select(
         "uwi", F.col(EXAMPLES).cast("long").alias(EXAMPLES),
         F.col(NEXT_CLOSE).alias("last_close"), F.col(NEXT_OPEN).alias("last_open"),
-        F.col("fdt").alias("last_cycle_time"))
+        feature("fdt").alias("last_cycle_time"))
 
 
 def label_mask_profile(wide: DataFrame) -> DataFrame:
     """Per well: examples, labels ignored by the errors (0), labels at the cap, rows with a filled feature."""
-    filled = F.lit(False)
-    for c in EXAMPLE_FEATURES:
-        filled = filled | (F.col(c) == F.lit(FILL_VALUE))
+    filled = (F.exists(FEATURE_ARRAY, lambda v: v == F.lit(FILL_VALUE))
+              | (F.col(NEXT_CLOSE) == F.lit(FILL_VALUE)) | (F.col(NEXT_OPEN) == F.lit(FILL_VALUE)))
 
     def count_if(cond):
         return F.count(F.when(cond, F.lit(1))).cast("long")
@@ -110,7 +110,7 @@ def label_mask_profile(wide: DataFrame) -> DataFrame:
 def physical_filter_breakdown(extract: DataFrame) -> DataFrame:
     """Per stored well: rows, rows failing each plausibility test, rows kept and examples left."""
     tests = plausibility_tests()
-    cleaned = cleaned_features(rows_under(extract, STORE_PREFIX).select("uwi", *FEATURES))
+    cleaned = cleaned_feature_array(rows_under(extract, STORE_PREFIX).select("uwi", *FEATURES))
     passed = F.lit(True)
     for t in tests.values():
         passed = passed & t
@@ -150,12 +150,12 @@ def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
     span = w.rowsBetween(-HISTORY_SPAN, -1)
     out = []
     for c in HISTORY_COLUMNS:
-        out += [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k in HISTORY_LAGS]
-        out.append(F.avg(c).over(span).alias(f"{c}_mean{HISTORY_SPAN}"))
+        out += [F.lag(feature(c), k).over(w).alias(f"{c}_lag{k}") for k in HISTORY_LAGS]
+        out.append(F.avg(feature(c)).over(span).alias(f"{c}_mean{HISTORY_SPAN}"))
     return spread.select(*wide.columns, OWN, *out).filter(F.col(OWN)).drop(OWN)
 
 
 def history_features(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Per example: uwi, step and the twelve history summaries."""
-    narrow = wide.select("uwi", STEP, *HISTORY_COLUMNS)
+    narrow = wide.select("uwi", STEP, FEATURE_ARRAY)
     return with_history(narrow, block_size).select("uwi", STEP, *HISTORY_NAMES)

@@ -10,6 +10,7 @@ from liftwise.operators import examples as ex
 from liftwise.operators import sequences as sq
 from liftwise.operators import well_state as ws
 from liftwise.plans import prepare
+from liftwise.schema import FEATURES
 from liftwise.sources.tables import read_table
 from tests.helpers import cycle, extract_rows
 
@@ -63,7 +64,7 @@ def test_non_finite_inputs(spark):
     rows[0]["gas_per_day"] = inf          # clamped to 1e6 before the NaN test
     rows[0]["afterflow_mins"] = float("nan")  # NaN features become -1
     rows[1]["shutin_length"] = float("nan")   # NaN fails the plausibility test
-    got = ex.build_examples(extract_rows(spark, rows)).orderBy("step").collect()
+    got = ex.with_named_features(ex.build_examples(extract_rows(spark, rows))).orderBy("step").collect()
     assert len(got) == 1
     assert got[0]["gas_per_day"] == 1e6 and got[0]["afterflow_mins"] == -1.0
     assert got[0]["cycle_index"] == 0
@@ -84,12 +85,13 @@ def test_partitioning_does_not_change_examples(spark, sf001):
 def test_frames_and_floor(spark):
     # Labels and diagnostics 0..299 over 300 examples of one well.
     n = 300
+    ramp = F.col("id").cast("double")
     wide = spark.range(n).select(
         F.lit("w").alias("uwi"), F.col("id").alias("step"), F.lit(n).alias("examples"),
         (F.lit(n - 1) - F.col("id")).alias("back"),
-        *[F.col("id").cast("double").alias(c) for c in (
-            "rate", "speed", "fall_est_diff_mins", "shutin_length", "well_vent_sec",
-            "next_close", "next_open", "fdt")])
+        F.array(*[ramp if c in ("fall_est_diff_mins", "shutin_length", "well_vent_sec", "fdt")
+                  else F.lit(0.0) for c in FEATURES]).alias("f"),
+        *[ramp.alias(c) for c in ("rate", "speed", "next_close", "next_open")])
     t = ws.well_tails(wide, min_steps=1).collect()[0]
     assert math.isclose(t["mean_rate"], 287.5)
     assert math.isclose(t["avg_excess_off_time"], 198.5)

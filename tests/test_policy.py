@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from liftwise.operators import policy
 from liftwise.operators import value_model as vm
+from liftwise.schema import FEATURES
 
 
 def test_masked_errors(spark):
@@ -32,11 +33,12 @@ def linear_model(s0: float) -> vm.PolyModel:
 
 
 def start_state(spark, floor=700.0):
+    features = [45000.0 if c == "fdt" else 0.0 for c in FEATURES]
     return spark.createDataFrame(
-        [("w", floor, 0.0, 0.0, 0.0, 0.0, 0.0, (100.0, 50.0, 45000.0))],
+        [("w", floor, 0.0, 0.0, 0.0, 0.0, 0.0, (100.0, 50.0, features))],
         "uwi string, speed_floor double, mean_rate double, mean_speed double, avg_excess_off_time double,"
         " si_time_std double, avg_vent_seconds double,"
-        " last struct<next_close:double, next_open:double, fdt:double>")
+        " last struct<next_close:double, next_open:double, f:array<double>>")
 
 
 def test_search_worked_cases(spark):
