@@ -37,12 +37,6 @@ CHUNK_BROADCAST_ROWS = 2_000_000
 _LOCAL_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_positions(df: DataFrame, key: str, order: list[str],
                    partitions: int | None = None) -> DataFrame:
     """Add ``pos`` (0-based rank within ``key`` by ``order``) and ``seq_len`` (rows of the key).
@@ -51,12 +45,15 @@ def with_positions(df: DataFrame, key: str, order: list[str],
     positions; exact copies are interchangeable, other ties are broken by a
     hash of the row.
     """
-    n = _partitions(df, partitions)
     # A hash of the whole row breaks ties of the order columns, so a retried
     # task numbers rows exactly as the first attempt did.
     cols = [key, *order, "_tie"]
     with_tie = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
-    ranged = with_tie.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Without an explicit count the range partitions follow
+    # spark.sql.shuffle.partitions and adaptive execution may merge small
+    # neighbours; a merged task still holds one contiguous key range.
+    ranged = (with_tie.repartitionByRange(int(partitions), *cols) if partitions
+              else with_tie.repartitionByRange(*cols)).sortWithinPartitions(*cols)
     mid = F.monotonically_increasing_id()
     # The chunk counts and the rows must come from one and the same range
     # partitioning: two exchanges would each sample their own bounds. The

@@ -47,9 +47,13 @@ def well_cycle_summary(cycles: DataFrame) -> DataFrame:
         F.max("date_calc").alias("last_date_calc"))
 
 
-def latest_calculation(cycles: DataFrame) -> DataFrame:
-    """One row per (wellbore_id, cycle_index): the latest date_calc, then the largest gas_per_cycle."""
-    cols = [f.name for f in CYCLE_CALC_SCHEMA.fields if f.name not in ("wellbore_id", "cycle_index")]
+def latest_calculation(cycles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per (wellbore_id, cycle_index): the latest date_calc, then the largest gas_per_cycle.
+
+    ``keep`` names the columns to carry (default: all); the aggregation buffer
+    holds them, so callers pass only what they read.
+    """
+    cols = keep or [f.name for f in CYCLE_CALC_SCHEMA.fields if f.name not in ("wellbore_id", "cycle_index")]
     pick = F.max_by(F.struct(*cols), F.struct("date_calc", "gas_per_cycle"))
     return cycles.groupBy("wellbore_id", "cycle_index").agg(pick.alias("r")).select(
         "wellbore_id", "cycle_index", "r.*")
@@ -57,7 +61,8 @@ def latest_calculation(cycles: DataFrame) -> DataFrame:
 
 def daily_well_production(cycles: DataFrame) -> DataFrame:
     """Gas, cycles, flow hours and arrivals per wellbore and day, each complete cycle counted once."""
-    counted = latest_calculation(cycles.filter(F.col("is_partial_cycle") == 0))
+    counted = latest_calculation(cycles.filter(F.col("is_partial_cycle") == 0),
+                                 ["start_time", "gas_per_cycle", "flow_length", "plunger_arrival_flag"])
     return counted.groupBy("wellbore_id", F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("cycles"),
         F.coalesce(F.sum(F.when(is_finite("gas_per_cycle"), F.col("gas_per_cycle"))), F.lit(0.0)).alias("gas_mcf"),
