@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.clean import is_finite
 from liftwise.operators.sequence import OWN, POS, block_window, with_positions
-from liftwise.schema import CLOSE_TRIGGER, CYCLE_CALC_SCHEMA, FEATURES
+from liftwise.schema import CLOSE_TRIGGER, CYCLE_CALC_SCHEMA, FEATURES, OPEN_TRIGGER
 
 # Rank error of the approximate percentiles: 1/accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
@@ -122,3 +122,23 @@ def well_feature_profile(rows: DataFrame, features=FEATURES, key: str = "uwi") -
     names = F.array(*[F.lit(c) for c in features])
     return agg.select(key, names[F.col("i")].alias("feature"), "rows", "nulls", "nans", "infinities",
                       "finite", "min", "max", "mean")
+
+
+def control_changes(cycles: DataFrame) -> DataFrame:
+    """Each change of the close or open trigger between consecutive complete cycles of a wellbore.
+
+    Each cycle counts once, in its latest calculation. Rows: wellbore_id,
+    cycle_index, start_time, prev_close, close, prev_open, open.
+    """
+    complete = cycles.filter((F.col("is_partial_cycle") == 0) & F.col(CLOSE_TRIGGER).isNotNull())
+    latest = latest_calculation(complete, ["start_time", CLOSE_TRIGGER, OPEN_TRIGGER, "date_calc",
+                                           "gas_per_cycle"])
+    positioned = with_positions(latest, "wellbore_id", ["start_time", "cycle_index"])
+    spread, w = block_window(positioned, "wellbore_id", back=1)
+    prev = spread.select(
+        "wellbore_id", "cycle_index", "start_time", OWN,
+        F.lag(CLOSE_TRIGGER, 1).over(w).alias("prev_close"), F.col(CLOSE_TRIGGER).alias("close"),
+        F.lag(OPEN_TRIGGER, 1).over(w).alias("prev_open"), F.col(OPEN_TRIGGER).alias("open"),
+        (F.col(POS) > 0).alias("_has_prev"))
+    changed = ~F.col("prev_close").eqNullSafe(F.col("close")) | ~F.col("prev_open").eqNullSafe(F.col("open"))
+    return prev.filter(F.col(OWN) & F.col("_has_prev") & changed).drop(OWN, "_has_prev")

@@ -43,6 +43,11 @@ def approx_active_wells_daily(spark: SparkSession, root: str) -> DataFrame:
     return sc.active_wells_daily(read_table(spark, root, "cycle_calc"))
 
 
+def control_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """When each wellbore's controller settings changed, from what to what."""
+    return sc.control_changes(read_table(spark, root, "cycle_calc"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 CYCLE_DUPLICATE_REPORT_SQL = """
@@ -85,3 +90,16 @@ SELECT wellbore_id, gap_start, gap_end,
        (epoch(gap_end) - epoch(gap_start)) / 3600.0 AS gap_hours
 FROM l WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 3600.0 > 24
 """
+
+CONTROL_CHANGE_LOG_SQL = """
+WITH c AS (SELECT * FROM cycle_calc WHERE is_partial_cycle = 0 AND percent_cl_end_flow IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY wellbore_id, cycle_index
+                                   ORDER BY date_calc DESC, gas_per_cycle DESC NULLS LAST) AS rn FROM c),
+l AS (SELECT wellbore_id, cycle_index, start_time,
+             lag(percent_cl_end_flow) OVER w AS prev_close, percent_cl_end_flow AS close,
+             lag(csg_line_diff_max_si) OVER w AS prev_open, csg_line_diff_max_si AS open,
+             row_number() OVER w AS k
+      FROM r WHERE rn = 1 WINDOW w AS (PARTITION BY wellbore_id ORDER BY start_time, cycle_index))
+SELECT wellbore_id, cycle_index, start_time, prev_close, close, prev_open, open FROM l
+WHERE k > 1 AND (close IS DISTINCT FROM prev_close OR open IS DISTINCT FROM prev_open)
+"""
