@@ -30,9 +30,6 @@ MIN_LENGTH = 1.0          # shut-in, flow, speed and open trigger must exceed th
 MAX_LEAK = 0.5            # leaking_valve must stay below this
 SECONDS_PER_DAY = 86400.0
 
-# Columns tested by the plausibility filter, each must be greater than MIN_LENGTH.
-POSITIVE_COLUMNS = ("shutin_length", "flow_length", "plunger_speed", OPEN_TRIGGER)
-
 ORDER = ("starttime", "cycle_index")
 
 STEP = "step"
@@ -73,13 +70,6 @@ def cleaned_feature_array(df: DataFrame) -> DataFrame:
     return df.select(*keep, F.transform(F.array(*[F.col(c) for c in FEATURES]), _clean_value).alias(FEATURE_ARRAY))
 
 
-def cleaned_features(df: DataFrame) -> DataFrame:
-    """NULL becomes -1, then every feature is clamped to [-1e6, 1e6]; NaN stays NaN (named columns)."""
-    arr = cleaned_feature_array(df)
-    keep = [c for c in arr.columns if c != FEATURE_ARRAY]
-    return arr.select(*keep, *[feature(c).alias(c) for c in FEATURES])
-
-
 def plausibility_tests(value=feature) -> dict[str, Column]:
     """Name of each plausibility test and the condition a row must meet to pass it."""
     return {

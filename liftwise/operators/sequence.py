@@ -106,11 +106,3 @@ def block_window(df: DataFrame, key: str, back: int = 0, ahead: int = 0,
     spread = df.select("*", home).select(
         "*", F.col("_home.b").alias(BLOCK), F.col("_home.o").alias(OWN)).drop("_home")
     return spread, Window.partitionBy(key, BLOCK).orderBy(POS)
-
-
-def lead_within(c: str | Column, k: int, w: Window) -> Column:
-    return F.lead(c, k).over(w)
-
-
-def lag_within(c: str | Column, k: int, w: Window) -> Column:
-    return F.lag(c, k).over(w)

@@ -9,7 +9,7 @@ generation, and derivatives with respect to any column are exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from liftwise.operators.examples import BACK, EXAMPLES, FEATURE_ARRAY, STEP, example_value
 from liftwise.schema import EXAMPLE_FEATURES, FEATURES
 
-TARGETS = ("rate", "speed")
 INTERCEPT = "intercept"
 
 # A stored model has a few dozen terms; more than this is not a model of this kind.

@@ -73,13 +73,6 @@ def standardize_features(spark: SparkSession, root: str, training_wells: DataFra
     return vm.feature_statistics(wide)
 
 
-def examples_with_split(spark: SparkSession, root: str, min_steps: int = ws.DEFAULT_MIN_STEPS,
-                        seed: int = 42) -> DataFrame:
-    wide = examples_of(spark, root)
-    split = vm.split_wells(wide, min_steps, seed)
-    return wide.join(F.broadcast(split), "uwi")
-
-
 def training_inputs(spark: SparkSession, root: str, min_steps: int = ws.DEFAULT_MIN_STEPS,
                     seed: int = 42) -> DataFrame:
     """Model inputs of the training set's examples with each well's split."""

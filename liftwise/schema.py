@@ -142,12 +142,3 @@ TABLE_SCHEMAS = {
     "training_log": TRAINING_LOG_SCHEMA,
     "model_terms": MODEL_TERMS_SCHEMA,
 }
-
-SEQUENCE_SCHEMA = T.StructType(
-    [
-        T.StructField("uwi", T.StringType(), True),
-        T.StructField("x", T.ArrayType(T.ArrayType(T.FloatType()))),
-        T.StructField("y", T.ArrayType(T.ArrayType(T.FloatType()))),
-        T.StructField("num_time_steps", T.LongType(), True),
-    ]
-)
