@@ -22,6 +22,8 @@ INTERCEPT = "intercept"
 
 # A stored model has a few dozen terms; more than this is not a model of this kind.
 MAX_TERMS = 10_000
+# Well lists up to this many rows (ids of a few bytes) are broadcast.
+MAX_BROADCAST_WELLS = 1_000_000
 
 Env = Callable[[str], Column]
 
@@ -162,9 +164,11 @@ def split_wells(wide: DataFrame, min_steps: int = 1000, seed: int = 42,
     n = wells.count()
     n_val = n - int((1.0 - validation_split) * n + 1e-9)
     # The validation wells are a top-k of the shuffled order; k is a tenth of
-    # the fleet, which was just counted.
+    # the fleet, which was just counted, so it is broadcast below the limit.
     val = wells.orderBy("_order", "uwi").limit(n_val).select("uwi", F.lit(True).alias("_val"))
-    return wells.join(F.broadcast(val), "uwi", "left").select(
+    if n_val <= MAX_BROADCAST_WELLS:
+        val = F.broadcast(val)
+    return wells.join(val, "uwi", "left").select(
         "uwi", F.when(F.col("_val"), F.lit("validation")).otherwise(F.lit("train")).alias("split"))
 
 

@@ -42,7 +42,8 @@ def model_error_report(spark: SparkSession, root: str, model_id: int | None = No
     _, scored = _scored(spark, root, model_id)
     if split is None:
         return vm.error_report(scored.withColumn("split", F.lit("all")), "split")
-    return vm.error_report(scored.join(F.broadcast(split), "uwi"), "split")
+    # A split has one row per well; the planner broadcasts it when its size allows.
+    return vm.error_report(scored.join(split.select("uwi", "split"), "uwi"), "split")
 
 
 def well_error_breakdown(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
