@@ -196,3 +196,9 @@ FROM (UNPIVOT (SELECT {", ".join(EXAMPLE_FEATURES)} FROM ex) ON {", ".join(EXAMP
       INTO NAME feature VALUE v)
 GROUP BY feature
 """
+
+WELL_SPLIT_SQL = EXAMPLES_CTE_SQL + """
+, w AS (SELECT DISTINCT uwi FROM ex WHERE examples >= 1000),
+o AS (SELECT uwi, row_number() OVER (ORDER BY sha256('42:' || uwi), uwi) AS r, count(*) OVER () AS n FROM w)
+SELECT uwi, CASE WHEN r <= n - floor(0.9 * n) THEN 'validation' ELSE 'train' END AS split FROM o
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from liftwise.operators import sequences as sq
 from liftwise.operators.examples import wells_with_examples
 from liftwise.operators.well_state import DEFAULT_MIN_STEPS
-from liftwise.plans.prepare import examples_of
+from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
+from liftwise.schema import EXAMPLE_FEATURES
 from liftwise.session import job_folder
 from liftwise.sources import snapshots
 
@@ -63,3 +64,40 @@ def preview_sequences(spark: SparkSession, root: str, n: int = 5, steps: int = 1
     """The first few well sequences, each cut to its first steps."""
     # The sequences feed both the choice of wells and the preview, so they are read once.
     return sq.preview_sequences(sequence_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK), n, steps)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# sequences built from the examples written in SQL, in single precision.
+
+SEQUENCES_CTE_SQL = EXAMPLES_CTE_SQL + f"""
+, steps AS (SELECT uwi, step, CAST([{", ".join(EXAMPLE_FEATURES)}] AS FLOAT[]) AS x,
+                   CAST([rate, speed] AS FLOAT[]) AS y
+            FROM ex WHERE examples >= 1000),
+seq AS (SELECT uwi, list(x ORDER BY step) AS x, list(y ORDER BY step) AS y, count(*) AS num_time_steps
+        FROM steps GROUP BY uwi)
+"""
+
+TRAINING_SNAPSHOT_JOB_SQL = SEQUENCES_CTE_SQL + "SELECT uwi, x, y, num_time_steps FROM seq"
+
+PREVIEW_SEQUENCES_SQL = SEQUENCES_CTE_SQL + """
+SELECT uwi, x[1:100] AS x, y[1:100] AS y, num_time_steps FROM seq ORDER BY uwi LIMIT 5
+"""
+
+LEFT_PAD_BATCHES_SQL = SEQUENCES_CTE_SQL + """
+, b AS (SELECT *, (row_number() OVER (ORDER BY uwi) - 1) // 4 AS batch_id FROM seq),
+p AS (SELECT *, max(num_time_steps) OVER (PARTITION BY batch_id) AS padded_length FROM b)
+SELECT batch_id, uwi,
+       list_concat(list_transform(range(padded_length - num_time_steps),
+                                  lambda i: list_transform(range(79), lambda j: CAST(0 AS FLOAT))), x) AS x,
+       list_concat(list_transform(range(padded_length - num_time_steps),
+                                  lambda i: [CAST(0 AS FLOAT), CAST(0 AS FLOAT)]), y) AS y,
+       num_time_steps, padded_length
+FROM p
+"""
+
+UNPACK_SEQUENCES_SQL = SEQUENCES_CTE_SQL + """
+SELECT current_date AS snapshot_date, uwi, step, CAST(x[1:77] AS DOUBLE[]) AS features,
+       CAST(x[78] AS DOUBLE) AS next_close, CAST(x[79] AS DOUBLE) AS next_open,
+       CAST(y[1] AS DOUBLE) AS rate, CAST(y[2] AS DOUBLE) AS speed
+FROM steps
+"""
