@@ -138,6 +138,13 @@ def example_value(name: str, prefix: str = "") -> Column:
     return F.col(f"{prefix}{name}")
 
 
+def example_sql(name: str, prefix: str = "") -> str:
+    """SQL text reading an example column by name: a feature from the array, or a named column."""
+    if name in FEATURE_INDEX:
+        return f"{prefix}`{FEATURE_ARRAY}`[{FEATURE_INDEX[name]}]"
+    return f"{prefix}`{name}`"
+
+
 def with_named_features(wide: DataFrame, names=FEATURES) -> DataFrame:
     """The examples with the given features also as named columns."""
     return wide.select("*", *[feature(c).alias(c) for c in names])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.functions.clean import clip
-from liftwise.operators.examples import example_value
+from liftwise.operators.examples import example_sql, example_value
 from liftwise.operators.value_model import PolyModel
 from liftwise.operators.well_state import DEFAULT_MIN_STEPS, well_tails
 from liftwise.schema import NEXT_CLOSE, NEXT_OPEN
@@ -37,14 +37,14 @@ REPORT_COLUMNS = (
 )
 
 
-def _env(close: Column, open_: Column):
-    """Column lookup for the last example with the two controls replaced."""
-    def env(name: str) -> Column:
+def _env(close: str, open_: str):
+    """SQL lookup for the last example with the two controls replaced by columns ``close`` and ``open_``."""
+    def env(name: str) -> str:
         if name == NEXT_CLOSE:
-            return close
+            return f"`{close}`"
         if name == NEXT_OPEN:
-            return open_
-        return example_value(name, prefix="last.")
+            return f"`{open_}`"
+        return example_sql(name, prefix="`last`.")
     return env
 
 
@@ -61,7 +61,7 @@ def loss_gradient(model: PolyModel, var: str, env, speed: Column, floor: Column)
 
 def _evaluate(df: DataFrame, model: PolyModel, i: int) -> DataFrame:
     """Predictions, loss and gradient at iterate i (columns c{i}, o{i})."""
-    env = _env(F.col(f"c{i}"), F.col(f"o{i}"))
+    env = _env(f"c{i}", f"o{i}")
     df = df.withColumns({f"r{i}": model.predict("rate", env), f"s{i}": model.predict("speed", env)})
     floor = F.col("speed_floor")
     speed = F.col(f"s{i}")

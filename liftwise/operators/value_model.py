@@ -9,13 +9,14 @@ generation, and derivatives with respect to any column are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.operators.examples import BACK, EXAMPLES, FEATURE_ARRAY, STEP, example_value
+from liftwise.operators.examples import BACK, EXAMPLES, FEATURE_ARRAY, STEP, example_sql
 from liftwise.schema import EXAMPLE_FEATURES, FEATURES
 
 INTERCEPT = "intercept"
@@ -25,16 +26,33 @@ MAX_TERMS = 10_000
 # Well lists up to this many rows (ids of a few bytes) are broadcast.
 MAX_BROADCAST_WELLS = 1_000_000
 
-Env = Callable[[str], Column]
+# Maps a column name used by a model term to the SQL text that reads it.
+Env = Callable[[str], str]
 
 
-def default_env(name: str) -> Column:
-    return example_value(name)
+def default_env(name: str) -> str:
+    return example_sql(name)
+
+
+def _double(value: float) -> str:
+    """A double literal in SQL text."""
+    if math.isfinite(value):
+        return f"{value!r}D"
+    return f"CAST('{value}' AS DOUBLE)"
+
+
+def _product(coef: float, names, env: Env) -> str:
+    return " * ".join([_double(coef), *[f"({env(n)})" for n in names]])
 
 
 @dataclass
 class PolyModel:
-    """Terms of one stored model: target -> list of (factor names, coefficient)."""
+    """Terms of one stored model: target -> list of (factor names, coefficient).
+
+    Predictions and derivatives are written as one SQL expression each, so a
+    model of any size costs one expression to build and compiles like any
+    other projection.
+    """
 
     model_id: int | None
     terms: dict[str, list[tuple[tuple[str, ...], float]]] = field(default_factory=dict)
@@ -47,29 +65,25 @@ class PolyModel:
         if unknown:
             raise ValueError(f"model terms name columns that examples do not have: {unknown}")
 
+    def predict_sql(self, target: str, env: Env = default_env) -> str:
+        parts = [_product(coef, factors, env) for factors, coef in self.terms.get(target, [])]
+        return " + ".join(["0.0D", *parts])
+
+    def derivative_sql(self, target: str, var: str, env: Env = default_env) -> str:
+        parts = []
+        for factors, coef in self.terms.get(target, []):
+            for i, name in enumerate(factors):
+                if name == var:
+                    parts.append(_product(coef, factors[:i] + factors[i + 1:], env))
+        return " + ".join(["0.0D", *parts])
+
     def predict(self, target: str, env: Env = default_env) -> Column:
         """Sum of coefficient x product of factors; an empty model predicts 0."""
-        total = F.lit(0.0)
-        for factors, coef in self.terms.get(target, []):
-            value = F.lit(float(coef))
-            for name in factors:
-                value = value * env(name)
-            total = total + value
-        return total
+        return F.expr(self.predict_sql(target, env))
 
     def derivative(self, target: str, var: str, env: Env = default_env) -> Column:
         """Exact partial derivative of the prediction with respect to column ``var``."""
-        total = F.lit(0.0)
-        for factors, coef in self.terms.get(target, []):
-            for i, name in enumerate(factors):
-                if name != var:
-                    continue
-                value = F.lit(float(coef))
-                for j, other in enumerate(factors):
-                    if j != i:
-                        value = value * env(other)
-                total = total + value
-        return total
+        return F.expr(self.derivative_sql(target, var, env))
 
 
 def parse_term(term: str) -> tuple[str, ...]:
