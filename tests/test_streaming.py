@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
@@ -91,3 +92,27 @@ def test_registered_stream_reads_the_table(spark, sf001, scratch):
     totals = streams.streaming_fleet_daily_totals(spark, sf001, out_dir=scratch)
     assert_same_rows(totals, duck_for(sf001), streams.STREAMING_FLEET_DAILY_TOTALS_SQL, ["date_calc"])
     assert table_path(sf001, "cycle_calc").endswith("cycle_calc.parquet")
+
+
+def test_landing_ingest_from_csv_files(spark, odd, scratch):
+    """Landed rows written as per-well CSV files, streamed with the declared schema, merged once."""
+    from liftwise.sources.extract_files import write_per_well_csv
+
+    extract = read_table(spark, odd, "extract_rows")
+    store = os.path.join(scratch, "store")
+    landing.initialize_store(rows_under(extract, STORE_PREFIX), store)
+    landed = rows_under(extract, LANDING_PREFIX)
+    files = os.path.join(scratch, "landed")
+    write_per_well_csv(landed, files, order=["starttime", "cycle_index"])
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    parts = sorted(glob.glob(os.path.join(files, "*.csv", "*.csv")))
+    ck = os.path.join(scratch, "ck")
+    for i, part in enumerate(parts + parts[:1]):
+        # The first part arrives a second time under another name.
+        shutil.copy(part, os.path.join(inbox, f"part{i}.csv"))
+        landing.ingest(landing.landed_csv_stream(spark, inbox, 1), store, ck).awaitTermination()
+    got = landing.read_store(spark, store)
+    want = mg.as_store_rows(mg.merge_extract_rows(extract))
+    assert got.count() == want.count()
+    assert got.select("uwi", "cycle_index").distinct().count() == want.select("uwi", "cycle_index").distinct().count()

@@ -26,3 +26,7 @@ def test_ridge_rounds_beat_the_mean_and_resume(spark, scratch):
     again = training.value_model_training_job(spark, root, out_dir=scratch, penalties=(100.0, 1.0, 0.01))
     assert again.count() == 3
     assert all(math.isfinite(r["loss"]) for r in rows)
+    manifest = spark.read.parquet(f"{scratch}/models/manifest").collect()
+    assert {r["kind"] for r in manifest} == {"latest", "best"}
+    assert sum(r["kind"] == "latest" for r in manifest) == 3
+    assert all(r["params"] == 2 * (len(fitting.INPUT_COLUMNS) + 1) for r in manifest)
