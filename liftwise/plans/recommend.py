@@ -89,15 +89,15 @@ def recommendation_job(spark: SparkSession, root: str, out_dir: str | None = Non
                        show: int = 20) -> DataFrame:
     """Search settings for every well, publish the report as CSV named by run date, print the top wells.
 
-    The report is written under ``<out_dir>/reports/run_date=<date>/`` (replacing
-    an earlier report of that date) and read back, so the returned DataFrame
-    and the printed top wells come from the published file.
+    The report is written under ``<out_dir>/reports/run_date=<date>/`` and read
+    back, so the returned DataFrame and the printed top wells come from the
+    published file. An existing report of that date in the folder is an error.
     """
     run_date = run_date or dt.date.today()
     target = os.path.join(job_folder(spark, "recommendations", out_dir), "reports",
                           f"run_date={run_date.isoformat()}")
     report = recommendation_report(spark, root, model_id)
-    report.repartition(1).write.mode("overwrite").option("header", True).csv(target)
+    report.repartition(1).write.mode("errorifexists").option("header", True).csv(target)
     published = spark.read.schema(REPORT_SCHEMA).option("header", True).csv(target)
     if show:
         policy.top_uplift(published, show).show(show, truncate=False)

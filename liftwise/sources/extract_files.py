@@ -9,6 +9,7 @@ row order; a small well gets a single part.
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +40,17 @@ def write_per_well_csv(rows: DataFrame, target: str, order: list[str], key: str
 
     Only the extract's columns are written (identity columns, then the 77
     features). A key without rows gets no file. Returns the well ids written.
-    The files are staged under ``<target>/_staging`` and moved into place
-    per well, so a reader never sees a half-written well.
+    The files are staged in a new folder under ``target`` and moved into place
+    per well, so a reader never sees a half-written well; the staging folder,
+    made by this call, is removed at the end. An existing well file is never
+    replaced.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staging = os.path.join(target, "_staging")
+    staging = os.path.join(target, f"_staging-{uuid.uuid4().hex}")
     cols = [*EXTRACT_IDENTITY, *FEATURES]
     ordered = rows.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
-    (ordered.select(*cols, F.col(key).alias("_well")).write.mode("overwrite")
+    (ordered.select(*cols, F.col(key).alias("_well")).write.mode("errorifexists")
      .partitionBy("_well").options(**CSV_OPTIONS).csv(staging))
     fs, stage = _hadoop_fs(spark, staging)
     written = []
@@ -58,7 +61,7 @@ def write_per_well_csv(rows: DataFrame, target: str, order: list[str], key: str
         well = unquote(name[len("_well="):])
         dest = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, f"{well}.csv"))
         if fs.exists(dest):
-            fs.delete(dest, True)
+            raise FileExistsError(f"{dest} exists; write each run to a new folder")
         fs.mkdirs(dest.getParent())
         fs.rename(status.getPath(), dest)
         written.append(well)

@@ -55,6 +55,9 @@ def test_snapshot_replaces_its_date_and_writes_the_manifest(spark, sf001, scratc
     published = snapshots.published_dates(spark, folder).collect()
     assert [r["snapshot_date"] for r in published] == [day]
     assert published[0]["records"] == second.count()
+    # Both publications stay on disk; readers see only the newer one.
+    pubs = {r["publication"] for r in spark.read.parquet(os.path.join(folder, "data")).select("publication").distinct().collect()}
+    assert len(pubs) == 2 and published[0]["publication"] in pubs
     assert snapshots.latest_date(spark, folder) == day
     chunks = snapshots.read_snapshot_chunks(spark, folder, [day])
     assert chunks.filter(F.col("chunk") == 0).count() == second.count()
