@@ -46,9 +46,12 @@ def with_positions(df: DataFrame, key: str, order: list[str],
     hash of the row.
     """
     # A hash of the whole row breaks ties of the order columns, so a retried
-    # task numbers rows exactly as the first attempt did.
-    cols = [key, *order, "_tie"]
-    with_tie = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    # task numbers rows exactly as the first attempt did; the row's position in
+    # the input then tells identical copies apart, so that even a key made of
+    # many copies of one row is split over several range partitions.
+    cols = [key, *order, "_tie", "_seq"]
+    with_tie = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns])).withColumn(
+        "_seq", F.monotonically_increasing_id())
     # Without an explicit count the range partitions follow
     # spark.sql.shuffle.partitions and adaptive execution may merge small
     # neighbours; a merged task still holds one contiguous key range.
@@ -62,7 +65,7 @@ def with_positions(df: DataFrame, key: str, order: list[str],
         "*",
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
-    ).drop("_mid", "_tie").persist(StorageLevel.MEMORY_AND_DISK)
+    ).drop("_mid", "_tie", "_seq").persist(StorageLevel.MEMORY_AND_DISK)
 
     # One row per partition and key: how many rows it holds and where they start.
     chunks = tagged.groupBy("_pid", key).agg(
