@@ -43,3 +43,19 @@ def test_hot_key_spans_many_range_partitions(spark):
     ranged = df.repartitionByRange(16, "k", "t").select("k", F.spark_partition_id().alias("p"))
     spread = ranged.filter(F.col("k") == "hot").select("p").distinct().count()
     assert spread >= 4
+
+
+def test_positions_without_broadcast(spark, monkeypatch):
+    from liftwise.operators import sequence
+    df = skewed(spark, n=20_000)
+    want = {(r["k"], r["t"]): (r["pos"], r["seq_len"]) for r in with_positions(df, "k", ["t"], partitions=6).collect()}
+    monkeypatch.setattr(sequence, "CHUNK_BROADCAST_ROWS", 0)
+    # Without the hint the planner decides; with automatic broadcasts off it shuffles.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = with_positions(df, "k", ["t"], partitions=6)
+        assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {(r["k"], r["t"]): (r["pos"], r["seq_len"]) for r in got.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
