@@ -100,3 +100,14 @@ def header_positions(spark: SparkSession, paths: str | list[str], features=FEATU
         "path", "feature",
         F.when(pos >= 0, pos).otherwise(F.raise_error(
             F.concat(F.lit("missing feature "), F.col("feature"), F.lit(" in "), F.col("path")))).alias("position"))
+
+
+def read_extract_files_with_ids(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Extract files with each row's file path and the well id in the file name.
+
+    The id is the name of the ``<id>.csv`` file, or of the ``<id>.csv`` folder
+    holding the row's part file.
+    """
+    rows = read_extract_files(spark, paths).select("*", F.col("_metadata.file_path").alias("path"))
+    name_id = F.regexp_extract(F.col("path"), r"([^/]+)\.csv(/[^/]*)?$", 1)
+    return rows.withColumn("file_uwi", name_id)

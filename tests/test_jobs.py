@@ -71,3 +71,11 @@ def test_report_is_published_as_csv(spark, sf001, scratch):
     direct = recommend.recommendation_report(spark, sf001).collect()
     assert report.count() == len(direct)
     assert report.columns[0] == "uwi" and len(report.columns) == 19
+
+
+def test_landed_files_name_their_wells(spark, sf001, scratch):
+    from liftwise.sources.extract_files import read_extract_files_with_ids
+    extract.cycle_extract_job(spark, sf001, out_dir=scratch)
+    rows = read_extract_files_with_ids(spark, os.path.join(scratch, "landing", "*.csv"))
+    assert rows.count() > 0
+    assert rows.filter(F.col("file_uwi") != F.col("uwi")).count() == 0
