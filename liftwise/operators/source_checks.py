@@ -47,14 +47,15 @@ def well_cycle_summary(cycles: DataFrame) -> DataFrame:
         F.max("date_calc").alias("last_date_calc"))
 
 
-def latest_calculation(cycles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def latest_calculation(cycles: DataFrame, keep: list[str] | None = None,
+                       order: tuple[str, ...] = ("date_calc", "gas_per_cycle")) -> DataFrame:
     """One row per (wellbore_id, cycle_index): the latest date_calc, then the largest gas_per_cycle.
 
     ``keep`` names the columns to carry (default: all); the aggregation buffer
     holds them, so callers pass only what they read.
     """
     cols = keep or [f.name for f in CYCLE_CALC_SCHEMA.fields if f.name not in ("wellbore_id", "cycle_index")]
-    pick = F.max_by(F.struct(*cols), F.struct("date_calc", "gas_per_cycle"))
+    pick = F.max_by(F.struct(*cols), F.struct(*order))
     return cycles.groupBy("wellbore_id", "cycle_index").agg(pick.alias("r")).select(
         "wellbore_id", "cycle_index", "r.*")
 
@@ -142,3 +143,23 @@ def control_changes(cycles: DataFrame) -> DataFrame:
         (F.col(POS) > 0).alias("_has_prev"))
     changed = ~F.col("prev_close").eqNullSafe(F.col("close")) | ~F.col("prev_open").eqNullSafe(F.col("open"))
     return prev.filter(F.col(OWN) & F.col("_has_prev") & changed).drop(OWN, "_has_prev")
+
+
+def arrival_daily(cycles: DataFrame) -> DataFrame:
+    """Per wellbore and start date: complete cycles, plunger arrivals, arrival rate, mean arrival speed.
+
+    Each cycle counts once, in its latest calculation; the mean speed is over
+    arrived plungers with a finite speed.
+    """
+    # Copies equal in date and gas are ordered further by speed and flag, so the
+    # counted copy is fully determined.
+    counted = latest_calculation(cycles.filter(F.col("is_partial_cycle") == 0),
+                                 ["start_time", "plunger_arrival_flag", "plunger_speed"],
+                                 ("date_calc", "gas_per_cycle", "plunger_speed", "plunger_arrival_flag"))
+    arrived = F.col("plunger_arrival_flag") == "Y"
+    per_day = counted.groupBy("wellbore_id", F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("cycles"),
+        _count_if(arrived).alias("arrivals"),
+        F.avg(F.when(arrived & is_finite("plunger_speed"), F.col("plunger_speed"))).alias("mean_arrival_speed"))
+    return per_day.select("wellbore_id", "day", "cycles", "arrivals",
+                          (F.col("arrivals") / F.col("cycles")).alias("arrival_rate"), "mean_arrival_speed")

@@ -48,6 +48,11 @@ def control_change_log(spark: SparkSession, root: str) -> DataFrame:
     return sc.control_changes(read_table(spark, root, "cycle_calc"))
 
 
+def plunger_arrival_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per wellbore and day, how often the plunger arrived and how fast, to spot failing lifts."""
+    return sc.arrival_daily(read_table(spark, root, "cycle_calc"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 CYCLE_DUPLICATE_REPORT_SQL = """
@@ -103,3 +108,18 @@ l AS (SELECT wellbore_id, cycle_index, start_time,
 SELECT wellbore_id, cycle_index, start_time, prev_close, close, prev_open, open FROM l
 WHERE k > 1 AND (close IS DISTINCT FROM prev_close OR open IS DISTINCT FROM prev_open)
 """
+
+PLUNGER_ARRIVAL_DAILY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY wellbore_id, cycle_index
+                               ORDER BY date_calc DESC, gas_per_cycle DESC NULLS LAST,
+                                        plunger_speed DESC NULLS LAST,
+                                        plunger_arrival_flag DESC NULLS LAST) AS rn
+  FROM cycle_calc WHERE is_partial_cycle = 0),
+d AS (SELECT wellbore_id, CAST(start_time AS DATE) AS day, count(*) AS cycles,
+             count(*) FILTER (WHERE plunger_arrival_flag = 'Y') AS arrivals,
+             avg(plunger_speed) FILTER (WHERE plunger_arrival_flag = 'Y' AND isfinite(plunger_speed))
+               AS mean_arrival_speed
+      FROM r WHERE rn = 1 GROUP BY 1, 2)
+SELECT wellbore_id, day, cycles, arrivals, arrivals / cycles AS arrival_rate, mean_arrival_speed FROM d
+"""
