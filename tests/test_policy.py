@@ -106,3 +106,24 @@ def test_sequence_model_search_agrees_with_polynomial_search(spark, sf001):
         c = closed[(r["uwi"], r["iteration"])]
         for col in ("close", "open", "pred_rate", "pred_speed", "loss"):
             assert math.isclose(r[col], c[col], rel_tol=1e-6, abs_tol=1e-6), (col, r[col], c[col])
+
+
+def test_search_trace_totals_the_search(spark):
+    from liftwise.plans import recommend
+    from tests.conftest import tables_dir
+    root = tables_dir("sf0.1")
+    rows = recommend.policy_search(spark, root).collect()
+    base = {r["uwi"]: r["pred_rate"] for r in rows if r["iteration"] == 0}
+    want = {}
+    for r in rows:
+        w = want.setdefault(r["iteration"], [0, 0.0, 0.0])
+        w[0] += 1
+        w[1] += r["loss"]
+        w[2] += r["pred_rate"] - base[r["uwi"]]
+    got = {r["iteration"]: r for r in recommend.search_trace(spark, root).collect()}
+    assert sorted(got) == sorted(want) == [0, 1, 2, 3, 4]
+    for i, (wells, loss, gain) in want.items():
+        assert got[i]["wells"] == wells
+        assert math.isclose(got[i]["total_loss"], loss, rel_tol=1e-9)
+        assert math.isclose(got[i]["total_rate_gain"], gain, rel_tol=1e-9, abs_tol=1e-9)
+    assert got[0]["total_rate_gain"] == 0.0
