@@ -137,3 +137,16 @@ def test_left_pad_batches(spark):
     assert got["a"]["padded_length"] == 3 and len(got["a"]["x"]) == 3
     assert got["a"]["x"][0] == [0.0] * 79 and got["a"]["y"][0] == [0.0, 0.0]
     assert got["a"]["num_time_steps"] == 2 and got["c"]["padded_length"] == 1
+
+
+def test_well_split_laws(spark):
+    from liftwise.operators import value_model as vm
+    from tests.conftest import tables_dir
+    wide = prepare.examples_of(spark, tables_dir("sf0.1"))
+    a = {r["uwi"]: r["split"] for r in vm.split_wells(wide).collect()}
+    b = {r["uwi"]: r["split"] for r in vm.split_wells(wide.repartition(7)).collect()}
+    assert a == b
+    n = len(a)
+    assert sum(s == "train" for s in a.values()) == math.floor(0.9 * n)
+    c = {r["uwi"]: r["split"] for r in vm.split_wells(wide, seed=7).collect()}
+    assert set(c) == set(a)

@@ -116,3 +116,14 @@ def test_landing_ingest_from_csv_files(spark, odd, scratch):
     want = mg.as_store_rows(mg.merge_extract_rows(extract))
     assert got.count() == want.count()
     assert got.select("uwi", "cycle_index").distinct().count() == want.select("uwi", "cycle_index").distinct().count()
+
+
+def test_registered_streams_on_the_tables(spark, sf001, scratch):
+    latest = streams.streaming_last_settings(spark, sf001, out_dir=os.path.join(scratch, "a"))
+    assert_same_rows(latest, duck_for(sf001), streams.STREAMING_LAST_SETTINGS_SQL, ["wellbore_id"])
+    store_rows = streams.landing_stream_ingest(spark, sf001, out_dir=os.path.join(scratch, "b"))
+    extract = read_table(spark, sf001, "extract_rows")
+    assert store_rows.count() == mg.merge_extract_rows(extract).count()
+    # Running again over the same folder adds nothing.
+    again = streams.landing_stream_ingest(spark, sf001, out_dir=os.path.join(scratch, "b"))
+    assert again.count() == store_rows.count()
