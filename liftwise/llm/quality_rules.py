@@ -78,20 +78,19 @@ def usual_ranges(rows: DataFrame, min_documents: int) -> DataFrame:
         return by_group.groupBy(*keys).agg(
             F.sum("documents").alias("documents"), *(F.kll_merge_agg_double(name).alias(name) for name in SLACK))
 
-    def limits(sketches: DataFrame, prefix: str) -> list[Column]:
-        usual = {name: F.kll_sketch_get_quantile_double(sketches[name], F.lit(0.5)) for name in SLACK}
-        high = {name: F.kll_sketch_get_quantile_double(sketches[name], F.lit(0.9)) for name in SLACK}
-        enough = F.lit(True) if prefix == "all" else sketches["documents"] >= min_documents
-        return [F.when(enough, high[n] + 3 * (high[n] - usual[n]) + SLACK[n]).alias(f"{prefix}_{n}") for n in SLACK]
-
-    by_group = by_group.withColumn("everywhere", F.lit(1))
-    languages, everything = merged("lang"), merged("everywhere")
-    own = by_group.select("everywhere", "lang", "source", *limits(by_group, "own"))
-    language = languages.select(F.col("lang").alias("of_lang"), *limits(languages, "lang"))
-    overall = everything.select("everywhere", *limits(everything, "all"))
-    return (own.join(language, F.col("lang").eqNullSafe(F.col("of_lang"))).join(overall, "everywhere")
-            .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-                    *(F.coalesce(f"own_{n}", f"lang_{n}", f"all_{n}").alias(f"most_{n}") for n in SLACK)))
+    def highest(name: str) -> Column:
+        usual, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.5, 0.9))
+        return high + 3 * (high - usual) + SLACK[name]
+
+    enough = F.col("documents") >= min_documents
+    overall = merged().where("documents > 0").select(*map(highest, SLACK)).first() or [None] * len(SLACK)
+    of_language = merged("lang").where(enough).select(
+        F.col("lang").alias("known_lang"), *(highest(name).alias(f"lang_{name}") for name in SLACK))
+    own = by_group.select("lang", "source", *(F.when(enough, highest(name)).alias(f"own_{name}") for name in SLACK))
+    return own.join(of_language, F.col("lang").eqNullSafe(F.col("known_lang")), "left").select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
+        *(F.coalesce(f"own_{name}", f"lang_{name}", F.lit(most)).alias(f"most_{name}")
+          for name, most in zip(SLACK, overall)))
 
 
 def apply_quality_rules(documents: DataFrame, folder: str, carry: list[str] | None = None,
