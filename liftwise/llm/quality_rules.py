@@ -108,10 +108,10 @@ def apply_quality_rules(documents: DataFrame, folder: str, carry: list[str] | No
     """
     rows = measured(documents, carry or documents.columns)
     rows = stored(rows, folder, "measured").withColumns({
-        "word_length": F.col("word_chars") / F.col("n_words"),
-        "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-        "repeated_lines_per_word": F.col("n_dup_lines") / F.col("n_words"),
-        "repeated_share": F.col("n_repeat_words") / F.col("n_words")})
+        "word_length": F.try_divide(F.col("word_chars"), F.col("n_words")),
+        "symbols_per_word": F.try_divide(F.col("n_symbols"), F.col("n_words")),
+        "repeated_lines_per_word": F.try_divide(F.col("n_dup_lines"), F.col("n_words")),
+        "repeated_share": F.try_divide(F.col("n_repeat_words"), F.col("n_words"))})
     ranges = usual_ranges(rows.where(~F.col("base_failed")), min_documents)
     usual = F.lit(True)
     for name in SLACK:
