@@ -132,10 +132,13 @@ def write_warc(pages: DataFrame, folder: str, rows_per_shard: int = 4_000, file_
     than ``file_bytes`` has a file of its own.
     """
     spark = pages.sparkSession
-    pages = pages.select("page_id", "url", "html").withColumn("sha1", F.sha1(F.coalesce("html", F.lit("")).cast("binary")))
-    first = (pages.where(F.octet_length(F.coalesce("html", F.lit(""))) >= revisit_bytes)
+    payload = F.coalesce("html", F.lit(""))
+    pages = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("sha1"))
+    first = (pages.where(F.octet_length(payload) >= revisit_bytes)
              .groupBy(F.col("sha1").alias("first_sha1")).agg(F.max("page_id").alias("first_id"), F.count("*").alias("n"))
              .where(F.col("n") > 1))
+    revisits = (pages.select("page_id", "sha1").join(first, F.col("sha1") == F.col("first_sha1"))
+                .where(~F.col("page_id").eqNullSafe(F.col("first_id"))).select("page_id", "sha1", "first_id").distinct())
     limits = shard_limits(pages, rows_per_shard)
 
     @F.pandas_udf("long")
@@ -143,21 +146,28 @@ def write_warc(pages: DataFrame, folder: str, rows_per_shard: int = 4_000, file_
         known = ids.fillna(-(1 << 63)).to_numpy().astype(np.int64)
         return type(ids)(np.searchsorted(limits, known, side="right"))
 
-    joined = (pages.join(first, F.col("sha1") == F.col("first_sha1"), "left")
-              .withColumn("is_response", F.col("first_id").isNull() | F.col("page_id").eqNullSafe(F.col("first_id")))
-              .withColumn("shard", shard_of("page_id")))
-    ordered = (joined.select("shard", "page_id", "url", "html", "sha1", "first_id", "is_response")
-               .repartition(max(1, len(limits) + 1), "shard").sortWithinPartitions("shard", "page_id", "url", "sha1"))
+    # A notice of each revisit travels to its page's shard, so the payloads are shuffled once.
+    ordered = (pages.withColumn("first_id", F.lit(None).cast("long")).withColumn("is_page", F.lit(True))
+               .unionByName(revisits.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
+               .select(shard_of("page_id").alias("shard"), "page_id", "is_page", "url", "html", "sha1", "first_id")
+               .repartition(2 * len(limits) + 1, "shard")
+               .sortWithinPartitions("shard", "page_id", "is_page", "url", "sha1"))
 
     files, path = open_folder(folder)
     files.create_dir(f"{path}/warc", recursive=True)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingFiles(f"{folder}/warc", file_bytes)
+        noticed, revisit_of = None, {}
         for batch in batches:
-            for row in zip(*(column for column in batch.columns)):
-                shard, *record = (value.as_py() for value in row)
-                rolling.add(shard, warc_record(*record))
+            for row in zip(*batch.columns):
+                shard, page_id, is_page, url, html, sha1, first_id = (value.as_py() for value in row)
+                if (shard, page_id) != noticed:
+                    noticed, revisit_of = (shard, page_id), {}
+                if is_page:
+                    rolling.add(shard, warc_record(page_id, url, html, sha1, revisit_of.get(sha1), sha1 not in revisit_of))
+                else:
+                    revisit_of[sha1] = first_id
         rolling.close()
         columns = list(zip(*rolling.done)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
