@@ -80,8 +80,8 @@ def cycle_gaps(cycles: DataFrame, min_hours: float = 24.0) -> DataFrame:
     nxt = spread.select("wellbore_id", OWN, POS, F.col("start_time").alias("gap_start"),
                         F.lead("start_time", 1).over(w).alias("gap_end")).filter(
         F.col(OWN) & F.col("gap_end").isNotNull())
-    hours = (F.unix_micros(F.col("gap_end").cast("timestamp"))
-             - F.unix_micros(F.col("gap_start").cast("timestamp"))).cast("double") / F.lit(3.6e9)
+    # Times without a zone are subtracted as they are, so no clock change of the session's zone enters.
+    hours = F.expr("CAST(CAST(gap_end - gap_start AS INTERVAL SECOND) AS DECIMAL(20, 6))").cast("double") / F.lit(3600.0)
     return nxt.select("wellbore_id", "gap_start", "gap_end", hours.alias("gap_hours")).filter(
         F.col("gap_hours") > F.lit(float(min_hours)))
 
@@ -132,8 +132,9 @@ def control_changes(cycles: DataFrame) -> DataFrame:
     cycle_index, start_time, prev_close, close, prev_open, open.
     """
     complete = cycles.filter((F.col("is_partial_cycle") == 0) & F.col(CLOSE_TRIGGER).isNotNull())
-    latest = latest_calculation(complete, ["start_time", CLOSE_TRIGGER, OPEN_TRIGGER, "date_calc",
-                                           "gas_per_cycle"])
+    # Calculations equal in date and gas are ordered further by their settings and time.
+    latest = latest_calculation(complete, ["start_time", CLOSE_TRIGGER, OPEN_TRIGGER],
+                                ("date_calc", "gas_per_cycle", CLOSE_TRIGGER, OPEN_TRIGGER, "start_time"))
     positioned = with_positions(latest, "wellbore_id", ["start_time", "cycle_index"])
     spread, w = block_window(positioned, "wellbore_id", back=1)
     prev = spread.select(

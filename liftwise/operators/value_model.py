@@ -21,11 +21,6 @@ from liftwise.schema import EXAMPLE_FEATURES, FEATURES
 
 INTERCEPT = "intercept"
 
-# A stored model has a few dozen terms; more than this is not a model of this kind.
-MAX_TERMS = 10_000
-# Well lists up to this many rows (ids of a few bytes) are broadcast.
-MAX_BROADCAST_WELLS = 1_000_000
-
 # Maps a column name used by a model term to the SQL text that reads it.
 Env = Callable[[str], str]
 
@@ -111,9 +106,7 @@ def load_model(model_terms: DataFrame, model_id: int | None = None) -> PolyModel
         model_id = first[0]["model_id"]
     rows = (model_terms.filter(F.col("model_id") == F.lit(model_id))
             .select("target", "term", F.coalesce("coefficient", F.lit(0.0)).alias("coefficient"))
-            .limit(MAX_TERMS + 1).collect())
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"model {model_id} has more than {MAX_TERMS} terms")
+            .collect())
     terms: dict[str, list] = {}
     for r in rows:
         terms.setdefault(r["target"], []).append((parse_term(r["term"]), float(r["coefficient"])))
@@ -177,11 +170,8 @@ def split_wells(wide: DataFrame, min_steps: int = 1000, seed: int = 42,
         "uwi", F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("uwi")), 256).alias("_order"))
     n = wells.count()
     n_val = n - int((1.0 - validation_split) * n + 1e-9)
-    # The validation wells are a top-k of the shuffled order; k is a tenth of
-    # the fleet, which was just counted, so it is broadcast below the limit.
+    # The validation wells are a top-k of the shuffled order.
     val = wells.orderBy("_order", "uwi").limit(n_val).select("uwi", F.lit(True).alias("_val"))
-    if n_val <= MAX_BROADCAST_WELLS:
-        val = F.broadcast(val)
     return wells.join(val, "uwi", "left").select(
         "uwi", F.when(F.col("_val"), F.lit("validation")).otherwise(F.lit("train")).alias("split"))
 

@@ -99,7 +99,9 @@ FROM l WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 3600.
 CONTROL_CHANGE_LOG_SQL = """
 WITH c AS (SELECT * FROM cycle_calc WHERE is_partial_cycle = 0 AND percent_cl_end_flow IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY wellbore_id, cycle_index
-                                   ORDER BY date_calc DESC, gas_per_cycle DESC NULLS LAST) AS rn FROM c),
+                                   ORDER BY date_calc DESC, gas_per_cycle DESC NULLS LAST,
+                                            percent_cl_end_flow DESC, csg_line_diff_max_si DESC NULLS LAST,
+                                            start_time DESC) AS rn FROM c),
 l AS (SELECT wellbore_id, cycle_index, start_time,
              lag(percent_cl_end_flow) OVER w AS prev_close, percent_cl_end_flow AS close,
              lag(csg_line_diff_max_si) OVER w AS prev_open, csg_line_diff_max_si AS open,

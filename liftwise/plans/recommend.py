@@ -15,6 +15,7 @@ from liftwise.operators import well_state as ws
 from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
 from liftwise.schema import EXAMPLE_FEATURES
 from liftwise.session import job_folder
+from liftwise.sources.extract_files import CSV_OPTIONS, CSV_READ_OPTIONS, exact_text
 from liftwise.sources.tables import read_table
 
 
@@ -97,8 +98,8 @@ def recommendation_job(spark: SparkSession, root: str, out_dir: str | None = Non
     target = os.path.join(job_folder(spark, "recommendations", out_dir), "reports",
                           f"run_date={run_date.isoformat()}")
     report = recommendation_report(spark, root, model_id)
-    report.repartition(1).write.mode("errorifexists").option("header", True).csv(target)
-    published = spark.read.schema(REPORT_SCHEMA).option("header", True).csv(target)
+    report.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    published = exact_text(spark.read.schema(REPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(target))
     if show:
         policy.top_uplift(published, show).show(show, truncate=False)
     return published

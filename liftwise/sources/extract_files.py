@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from liftwise.schema import EXTRACT_FILE_SCHEMA, EXTRACT_IDENTITY, FEATURES
 
-# Text kept exactly: no trimming of names, NaN and infinities spelled out.
+# Text kept exactly: no trimming of names, quotes doubled, NaN and infinities spelled out.
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
@@ -28,6 +29,19 @@ CSV_OPTIONS = {
 }
 
 
+# How an empty text reads before it is told apart from a missing one.
+EMPTY_TEXT = "\u0001"
+
+# Values may hold line breaks, and a value that does not fit its column is an error.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_TEXT}
+
+
+def exact_text(rows: DataFrame) -> DataFrame:
+    """Rows read with ``CSV_READ_OPTIONS``, with empty texts as such."""
+    return rows.withColumns({name: F.when(F.col(name) == EMPTY_TEXT, "").otherwise(F.col(name))
+                             for name, kind in rows.dtypes if kind == "string"})
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -71,8 +85,11 @@ def write_per_well_csv(rows: DataFrame, target: str, order: list[str], key: str
 
 def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read extract CSV files with the declared schema; nothing is inferred."""
-    return (spark.read.schema(EXTRACT_FILE_SCHEMA).options(**CSV_OPTIONS)
-            .option("enforceSchema", "false").csv(paths))
+    return exact_text(_file_rows(spark, paths))
+
+
+def _file_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.schema(EXTRACT_FILE_SCHEMA).options(**CSV_READ_OPTIONS).option("enforceSchema", "false").csv(paths)
 
 
 def header_positions(spark: SparkSession, paths: str | list[str], features=FEATURES) -> DataFrame:
@@ -108,6 +125,6 @@ def read_extract_files_with_ids(spark: SparkSession, paths: str | list[str]) ->
     The id is the name of the ``<id>.csv`` file, or of the ``<id>.csv`` folder
     holding the row's part file.
     """
-    rows = read_extract_files(spark, paths).select("*", F.col("_metadata.file_path").alias("path"))
+    rows = exact_text(_file_rows(spark, paths).select("*", F.col("_metadata.file_path").alias("path")))
     name_id = F.regexp_extract(F.col("path"), r"([^/]+)\.csv(/[^/]*)?$", 1)
     return rows.withColumn("file_uwi", name_id)

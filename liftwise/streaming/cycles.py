@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from liftwise.functions.clean import is_finite
 from liftwise.schema import CLOSE_TRIGGER, CYCLE_CALC_SCHEMA, OPEN_TRIGGER
-from liftwise.streaming.files import path_exists
+from liftwise.streaming.files import read_state
 
 ROW_COLUMNS = tuple(f.name for f in CYCLE_CALC_SCHEMA.fields)
 
@@ -41,31 +42,32 @@ def day_bucket() -> F.Column:
     return F.pmod(F.datediff(F.col("date_calc"), F.lit("1970-01-01").cast("date")), F.lit(DAY_BUCKETS))
 
 
+ROWS_SCHEMA = StructType([*CYCLE_CALC_SCHEMA.fields, StructField("day_bucket", IntegerType()),
+                          StructField("batch", LongType())])
+DELTAS_SCHEMA = StructType([
+    StructField("date_calc", DateType()), StructField("rows", LongType()), StructField("gas_mcf", DoubleType()),
+    StructField("cycles", LongType()), StructField("wells", LongType()), StructField("batch", LongType())])
+
+
 def _daily_delta(state: str):
     rows_dir, delta_dir = f"{state}/rows", f"{state}/deltas"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         distinct_rows = batch.select(*ROW_COLUMNS).dropDuplicates().persist()
-        fresh = distinct_rows
         # At most DAY_BUCKETS small integers: the state partitions this batch touches.
         buckets = [r[0] for r in distinct_rows.select(day_bucket()).distinct().collect()]
-        if path_exists(spark, rows_dir):
-            prior = (spark.read.parquet(rows_dir)
-                     .filter(F.col("day_bucket").isin(buckets) & (F.col("batch") < F.lit(batch_id)))
-                     .select(*ROW_COLUMNS))
-            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ROW_COLUMNS]
-            fresh = fresh.alias("n").join(prior.alias("p"), same, "left_anti")
-            seen_cycles = prior.select("date_calc", "wellbore_id", "cycle_index").distinct()
-            seen_wells = prior.select("date_calc", "wellbore_id").distinct()
-        else:
-            seen_cycles = seen_wells = None
-        fresh = fresh.persist()
+        prior = (read_state(spark, rows_dir, ROWS_SCHEMA)
+                 .filter(F.col("day_bucket").isin(buckets) & (F.col("batch") < F.lit(batch_id)))
+                 .select(*ROW_COLUMNS))
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ROW_COLUMNS]
+        fresh = distinct_rows.alias("n").join(prior.alias("p"), same, "left_anti").persist()
+        seen_cycles = prior.select("date_calc", "wellbore_id", "cycle_index").distinct()
+        seen_wells = prior.select("date_calc", "wellbore_id").distinct()
         cycles = fresh.select("date_calc", "wellbore_id", "cycle_index").distinct()
         wells = fresh.select("date_calc", "wellbore_id").distinct()
-        if seen_cycles is not None:
-            cycles = cycles.join(seen_cycles, ["date_calc", "wellbore_id", "cycle_index"], "left_anti")
-            wells = wells.join(seen_wells, ["date_calc", "wellbore_id"], "left_anti")
+        cycles = cycles.join(seen_cycles, ["date_calc", "wellbore_id", "cycle_index"], "left_anti")
+        wells = wells.join(seen_wells, ["date_calc", "wellbore_id"], "left_anti")
         counted = (F.col("is_partial_cycle") == 0) & is_finite("gas_per_cycle")
         by_rows = fresh.groupBy("date_calc").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -91,7 +93,7 @@ def start_daily_totals(cycles: DataFrame, state: str, checkpoint: str, available
 
 def read_daily_totals(spark: SparkSession, state: str) -> DataFrame:
     """Totals per calculation day: distinct rows, cycles and wells, and gas of complete cycles."""
-    deltas = spark.read.parquet(f"{state}/deltas")
+    deltas = read_state(spark, f"{state}/deltas", DELTAS_SCHEMA)
     return deltas.groupBy("date_calc").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.coalesce(F.sum("cycles"), F.lit(0)).cast("long").alias("cycles"),
