@@ -88,6 +88,19 @@ def plausible(df: DataFrame) -> DataFrame:
     return df.filter(cond)
 
 
+def example_counts(extract: DataFrame) -> DataFrame:
+    """uwi, ``examples`` and ``back`` (0) of every stored well with an example.
+
+    The last two plausible rows of a well only complete earlier examples, so
+    counting rows is enough: nothing is sorted and five features are read.
+    """
+    kept = F.lit(True)
+    for test in plausibility_tests(lambda name: _clean_value(F.col(name))).values():
+        kept = kept & test
+    counts = rows_under(extract, STORE_PREFIX).filter(kept).groupBy("uwi").agg((F.count(F.lit(1)) - 2).alias(EXAMPLES))
+    return counts.filter(F.col(EXAMPLES) > 0).withColumn(BACK, F.lit(0))
+
+
 def build_examples(extract: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
                    partitions: int | None = None) -> DataFrame:
     """Wide examples of the stored wells.

@@ -10,6 +10,7 @@ from liftwise.operators import fitting
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
 from liftwise.schema import EXAMPLE_FEATURES, FEATURES
+from liftwise.operators.examples import example_counts
 from liftwise.sources.tables import read_table
 
 
@@ -51,7 +52,7 @@ def physical_filter_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def dataset_counts(spark: SparkSession, root: str, min_steps: int = ws.DEFAULT_MIN_STEPS,
                    batch_size: int = 3) -> DataFrame:
     """Wells, examples and batches of the training set."""
-    return ws.dataset_counts(examples_of(spark, root), min_steps, batch_size)
+    return ws.dataset_counts(example_counts(read_table(spark, root, "extract_rows")), min_steps, batch_size)
 
 
 def history_features(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def history_features(spark: SparkSession, root: str) -> DataFrame:
 def well_split(spark: SparkSession, root: str, min_steps: int = ws.DEFAULT_MIN_STEPS,
                seed: int = 42) -> DataFrame:
     """Whole wells assigned to 'train' or 'validation' in a repeatable shuffled order."""
-    return vm.split_wells(examples_of(spark, root), min_steps, seed)
+    return vm.split_wells(example_counts(read_table(spark, root, "extract_rows")), min_steps, seed)
 
 
 def standardize_features(spark: SparkSession, root: str, training_wells: DataFrame | None = None) -> DataFrame:
