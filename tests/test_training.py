@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from liftwise.operators import fitting
@@ -30,3 +31,24 @@ def test_ridge_rounds_beat_the_mean_and_resume(spark, scratch):
     assert {r["kind"] for r in manifest} == {"latest", "best"}
     assert sum(r["kind"] == "latest" for r in manifest) == 3
     assert all(r["params"] == 2 * (len(fitting.INPUT_COLUMNS) + 1) for r in manifest)
+    # A run whose last loss was NaN stays stopped.
+    nan = float("nan")
+    spark.createDataFrame([(2, 0, nan, nan, nan, nan, nan, nan, None)], fitting.LOG_SCHEMA).write.mode("append").parquet(
+        f"{scratch}/training_log")
+    stopped = training.value_model_training_job(spark, root, out_dir=scratch, run_id=2, penalties=(100.0, 1.0))
+    assert stopped.count() == 1
+
+
+def test_a_stop_while_saving_fits_the_round_again(spark, scratch, monkeypatch):
+    """The first run stops while it saves its model; the next one logs and saves every round."""
+    root = tables_dir("sf0.1")
+
+    def stop(model):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fitting, "_parameter_count", stop)
+        with pytest.raises(KeyboardInterrupt):
+            training.value_model_training_job(spark, root, out_dir=scratch, penalties=(1.0,))
+    assert training.value_model_training_job(spark, root, out_dir=scratch, penalties=(1.0,)).count() == 1
+    assert {r["kind"] for r in spark.read.parquet(f"{scratch}/models/manifest").collect()} == {"latest", "best"}
