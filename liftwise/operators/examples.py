@@ -35,6 +35,8 @@ ORDER = ("starttime", "cycle_index")
 STEP = "step"
 EXAMPLES = "examples"
 BACK = "back"
+# Start time of the last cycle that an example's labels use.
+LAST_START = "last_starttime"
 
 
 # Position of each feature in the example's feature array.
@@ -105,7 +107,8 @@ def build_examples(extract: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
                    partitions: int | None = None) -> DataFrame:
     """Wide examples of the stored wells.
 
-    Columns: uwi, cycle_index, starttime, step, ``f`` (the 77 features in
+    Columns: uwi, cycle_index, starttime, last_starttime (start of the last
+    cycle that the labels use), step, ``f`` (the 77 features in
     order), next_close, next_open, rate, speed, and ``examples`` (the well's
     example count) and ``back`` (examples after this one), which let later
     stages select a well's last examples without a per-well window.
@@ -129,12 +132,13 @@ def build_examples(extract: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
         lead2(OPEN_TRIGGER).alias(NEXT_OPEN),
         rate.alias("rate"),
         lead2("plunger_speed").alias("speed"),
+        F.lead("starttime", 2).over(w).alias(LAST_START),
     ).filter(F.col(OWN) & (F.col(POS) < F.col(SEQ_LEN) - 2))
     flo, fhi = FEATURE_RANGE
     llo, lhi = LABEL_RANGE
     n_examples = F.col(SEQ_LEN) - 2
     return with_leads.select(
-        "uwi", "cycle_index", "starttime",
+        "uwi", "cycle_index", "starttime", LAST_START,
         F.col(POS).alias(STEP),
         F.transform(FEATURE_ARRAY, lambda v: _publish_value(v, flo, fhi)).alias(FEATURE_ARRAY),
         *[_publish_value(F.col(c), flo, fhi).alias(c) for c in (NEXT_CLOSE, NEXT_OPEN)],

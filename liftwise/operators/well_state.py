@@ -8,7 +8,9 @@ a few hundred rows per well, combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftwise.functions.clean import clip
@@ -137,13 +139,16 @@ def dataset_counts(wide: DataFrame, min_steps: int = DEFAULT_MIN_STEPS, batch_si
 
 HISTORY_NAMES = tuple(f"{h}_{s}" for h in HISTORY_COLUMNS
                       for s in (*(f"lag{k}" for k in HISTORY_LAGS), f"mean{HISTORY_SPAN}"))
+# Summaries of all earlier examples, however long ago.
+WHOLE_HISTORY_NAMES = tuple(f"{h}_{s}_all" for h in HISTORY_COLUMNS for s in ("mean", "spread"))
 
 
-def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
+                 also: Callable[[WindowSpec], list[Column]] = lambda w: []) -> DataFrame:
     """The examples with lags 1 and 2 and the mean of the 20 previous examples of four features.
 
     Only the same well's earlier examples are used; values are NULL where no
-    earlier example exists.
+    earlier example exists. ``also`` adds columns over the same window.
     """
     spread, w = block_window(wide.withColumn(POS, F.col(STEP)), "uwi", back=HISTORY_SPAN,
                              block_size=block_size)
@@ -152,7 +157,43 @@ def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
     for c in HISTORY_COLUMNS:
         out += [F.lag(feature(c), k).over(w).alias(f"{c}_lag{k}") for k in HISTORY_LAGS]
         out.append(F.avg(feature(c)).over(span).alias(f"{c}_mean{HISTORY_SPAN}"))
-    return spread.select(*wide.columns, OWN, *out).filter(F.col(OWN)).drop(OWN)
+    return spread.select(*wide.columns, OWN, *out, *also(w)).filter(F.col(OWN)).drop(OWN)
+
+
+def _sums(fold: Callable[[Column], Column]) -> list[Column]:
+    """Count, and sum and sum of squares of each summarised feature."""
+    out = [fold(F.lit(1)).alias("n")]
+    for c in HISTORY_COLUMNS:
+        out += [fold(feature(c)).alias(f"{c}_sum"), fold(feature(c) * feature(c)).alias(f"{c}_squares")]
+    return out
+
+
+def with_whole_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The examples with mean and standard deviation of four features over all earlier examples of the well.
+
+    A long well is summed in blocks of steps; a row per block carries the sums
+    of the blocks before it. Values are NULL for a well's first example.
+    """
+    block = F.floor(F.col(STEP) / block_size).alias("_block")
+    blocks = wide.select("uwi", block, FEATURE_ARRAY).groupBy("uwi", "_block").agg(*_sums(F.sum))
+    names = blocks.columns[2:]
+    before = Window.partitionBy("uwi").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("uwi", "_block", F.struct(
+        *(F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n) for n in names)).alias("_carried"))
+    earlier = Window.partitionBy("uwi", "_block").orderBy(STEP).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.struct(*_sums(lambda v: F.coalesce(F.sum(v).over(earlier), F.lit(0)))).alias("_within")
+    summed = wide.select("*", block).join(carried, ["uwi", "_block"]).select(*wide.columns, "_carried", within)
+
+    def total(name: str) -> Column:
+        return F.col(f"_carried.{name}") + F.col(f"_within.{name}")
+
+    out = []
+    for c in HISTORY_COLUMNS:
+        mean = F.try_divide(total(f"{c}_sum"), total("n"))
+        variance = F.try_divide(total(f"{c}_squares"), total("n")) - mean * mean
+        spread = F.when(total("n") > 0, F.sqrt(F.greatest(variance, F.lit(0.0))))
+        out += [mean.alias(f"{c}_mean_all"), spread.alias(f"{c}_spread_all")]
+    return summed.select(*wide.columns, *out)
 
 
 def history_features(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

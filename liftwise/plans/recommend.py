@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftwise.operators import caller_model, policy
+from liftwise.operators import caller_model, policy, replay
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
 from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
@@ -75,6 +75,16 @@ def search_trace(spark: SparkSession, root: str, model_id: int | None = None) ->
     return policy.search_trace(iterates_of(spark, root, model_id))
 
 
+def suggestion_replay_job(spark: SparkSession, root: str, model_id: int | None = None,
+                          min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
+    """Per well and control, whether gas rate rose more when settings then moved the way the search suggests.
+
+    The search is run from every past example with ``min_steps - 1`` before it.
+    """
+    model = stored_model(spark, root, model_id)
+    return replay.suggestion_outcomes(replay.past_searches(examples_of(spark, root), model, min_steps))
+
+
 def recommendation_report(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """The 19-column report, computed but not written."""
     return policy.recommendations(iterates_of(spark, root, model_id))
