@@ -1,16 +1,15 @@
-"""The controller-setting search through a caller-supplied sequence model.
-
-A sequence model reads a well's most recent examples (at most ``context`` of
-them, in step order) and predicts the next cycle's rate and speed for the last
-one. The search moves the last example's two controls exactly as the
-polynomial search does, taking gradients by central differences. Each well's
-work is one pandas call over its last ``context`` examples, so a group never
-holds more than that, whatever the well's history length.
+"""The controller-setting search through a value model that the caller supplies.
+
+A model reads one row per well: its last example and the summaries of its whole
+history. The search moves the example's two controls exactly as the search with
+stored terms does, taking gradients by central differences. Wells are searched
+in batches, so a model is called a few times per batch and not per well.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,10 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from liftwise.operators.examples import BACK, STEP, with_named_features
+from liftwise.operators.examples import with_named_features
+from liftwise.operators.well_state import HISTORY_NAMES, WHOLE_HISTORY_NAMES
 from liftwise.schema import EXAMPLE_FEATURES, NEXT_CLOSE, NEXT_OPEN
 
 # The search function and the models run in Python workers that need only
@@ -32,91 +30,60 @@ STEPS = 4
 LEARNING_RATE = 100.0
 MAX_STEP = 2.0
 DIFF_STEP = 1e-3
+CONTROLS = [NEXT_CLOSE, NEXT_OPEN]
 
-SEARCH_SCHEMA = T.StructType([
-    T.StructField("uwi", T.StringType()),
-    T.StructField("iteration", T.IntegerType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("pred_rate", T.DoubleType()),
-    T.StructField("pred_speed", T.DoubleType()),
-    T.StructField("loss", T.DoubleType()),
-])
-
+SEARCH_SCHEMA = ("uwi string, iteration int, close double, open double, pred_rate double, pred_speed double, "
+                 "loss double")
 
-class SequenceModel(Protocol):
-    """A value model over a well's recent examples."""
 
-    context: int
+class ValueModel(Protocol):
+    """Predicts the next cycle of many wells at once."""
 
-    def predict(self, history: pd.DataFrame) -> tuple[float, float]:
-        """Predicted (rate, speed) for the last row of ``history`` (rows in step order)."""
+    def predict(self, wells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Rate and speed for each row: a well's last example with its history summaries, by column name."""
 
 
 @dataclass
-class PolynomialSequenceModel:
-    """A stored polynomial model seen as a sequence model that reads only the last example."""
+class TermsModel:
+    """A value model given by its terms: per target, factor names and coefficient."""
 
     terms: dict
-    context: int = 1
 
-    def predict(self, history: pd.DataFrame) -> tuple[float, float]:
-        last = history.iloc[-1]
+    def predict(self, wells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         out = []
         for target in ("rate", "speed"):
-            total = 0.0
-            for factors, coef in self.terms.get(target, []):
-                value = coef
-                for name in factors:
-                    value *= float(last[name])
-                total += value
+            total = np.zeros(len(wells))
+            for factors, coefficient in self.terms.get(target, []):
+                total += coefficient * np.prod([wells[name].to_numpy() for name in factors], axis=0)
             out.append(total)
         return out[0], out[1]
 
 
-def _loss(rate: float, speed: float, floor: float) -> float:
-    short = min(speed - floor, 0.0)
-    return -rate + short * short
-
-
-def _search_well(model: SequenceModel, steps: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        hist = pdf.sort_values(STEP).reset_index(drop=True)
-        floor = float(hist["speed_floor"].iloc[-1])
-        last = len(hist) - 1
-
-        def at(close, open_):
-            h = hist.copy()
-            h.loc[last, NEXT_CLOSE] = close
-            h.loc[last, NEXT_OPEN] = open_
-            rate, speed = model.predict(h)
-            return rate, speed, _loss(rate, speed, floor)
-
-        u = np.array([hist.loc[last, NEXT_CLOSE], hist.loc[last, NEXT_OPEN]], dtype=float)
-        rows = []
-        for i in range(steps + 1):
-            rate, speed, loss = at(*u)
-            rows.append((hist["uwi"].iloc[0], i, float(u[0]), float(u[1]), rate, speed, loss))
-            if i == steps:
-                break
-            grad = np.zeros(2)
-            for k in range(2):
-                e = np.zeros(2)
-                e[k] = DIFF_STEP
-                grad[k] = (at(*(u + e))[2] - at(*(u - e))[2]) / (2 * DIFF_STEP)
-            u = u - np.clip(LEARNING_RATE * grad, -MAX_STEP, MAX_STEP)
-        return pd.DataFrame(rows, columns=[f.name for f in SEARCH_SCHEMA.fields])
+def _search(model: ValueModel, steps: int):
+    def evaluate(wells: pd.DataFrame, controls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rate, speed = model.predict(wells.assign(**dict(zip(CONTROLS, controls))))
+        return rate, speed, np.minimum(speed - wells["speed_floor"].to_numpy(), 0.0) ** 2 - rate
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for wells in batches:
+            controls = wells[CONTROLS].to_numpy(float).T
+            for i in range(steps + 1):
+                rate, speed, loss = evaluate(wells, controls)
+                yield pd.DataFrame({"uwi": wells["uwi"], "iteration": i, "close": controls[0], "open": controls[1],
+                                    "pred_rate": rate, "pred_speed": speed, "loss": loss})
+                moves = DIFF_STEP * np.eye(2)[:, :, None]
+                slope = np.array([evaluate(wells, controls + move)[2] - evaluate(wells, controls - move)[2]
+                                  for move in moves]) / (2 * DIFF_STEP)
+                controls = controls - np.clip(LEARNING_RATE * slope, -MAX_STEP, MAX_STEP)
     return run
 
 
-def search_with_model(wide: DataFrame, floors: DataFrame, model: SequenceModel,
-                      steps: int = STEPS) -> DataFrame:
+def search_with_model(tails: DataFrame, model: ValueModel, steps: int = STEPS) -> DataFrame:
     """Per well: iterates 0..steps of the search through ``model``.
 
-    ``wide`` are the examples, ``floors`` one row per searched well (uwi,
-    speed_floor). Only each well's last ``model.context`` examples are read.
+    ``tails`` has one row per well: uwi, speed_floor and ``last``, the last
+    example with its history summaries.
     """
-    tail = with_named_features(wide.filter(F.col(BACK) < F.lit(int(model.context)))).select(
-        "uwi", STEP, *EXAMPLE_FEATURES)
-    rows = tail.join(floors.select("uwi", "speed_floor"), "uwi")
-    return rows.groupBy("uwi").applyInPandas(_search_well(model, steps), SEARCH_SCHEMA)
+    wells = with_named_features(tails.select("uwi", "speed_floor", "last.*")).select(
+        "uwi", "speed_floor", *EXAMPLE_FEATURES, *HISTORY_NAMES, *WHOLE_HISTORY_NAMES)
+    return wells.mapInPandas(_search(model, steps), SEARCH_SCHEMA)

@@ -101,7 +101,7 @@ def cycle_extract(cycles: DataFrame, wells: DataFrame, sections: DataFrame, obje
     """New complete cycles per well id, joined to well and casing attributes, in extract columns.
 
     Columns: uwi, wellname, cycle_index, starttime ('yyyy-MM-dd HH:mm:ss'),
-    start_time, then the 77 features by name. Each section row of a wellbore
+    start_time, date_calc, then the 77 features by name. Each section row of a wellbore
     repeats its cycles; a wellbore without one gets NULL section values.
     """
     window = extract_window(wells, objects, as_of, overlap)
@@ -122,10 +122,17 @@ def cycle_extract(cycles: DataFrame, wells: DataFrame, sections: DataFrame, obje
     values["fspuddate"] = date_days_since_1900(parse_dd_mon_rr(F.col("spud_date")))
     return joined.select(
         "uwi", "wellname", "cycle_index",
-        F.date_format("start_time", "yyyy-MM-dd HH:mm:ss").alias("starttime"), "start_time",
+        F.date_format("start_time", "yyyy-MM-dd HH:mm:ss").alias("starttime"), "start_time", "date_calc",
         *[(values[c] if c in values else F.col(c)).cast("double").alias(c) for c in FEATURES])
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Each (uwi, cycle_index) of extracted rows once: as calculated last, then the one with the greatest features."""
+    version = F.struct("date_calc", *FEATURES, "wellname", "starttime", "start_time")
+    last = rows.groupBy("uwi", "cycle_index").agg(F.max(version).alias("v"))
+    return last.select("uwi", "cycle_index", F.inline(F.array("v")))
+
+
 def orphan_cycles(cycles: DataFrame, wells: DataFrame) -> DataFrame:
     """Wellbores of the source whose cycles the extract drops: no listed well, or no well id."""
     listed = wells.groupBy("wellbore_id").agg(F.count(F.col("uwi")).alias("_ids"))

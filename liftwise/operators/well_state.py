@@ -139,8 +139,9 @@ def dataset_counts(wide: DataFrame, min_steps: int = DEFAULT_MIN_STEPS, batch_si
 
 HISTORY_NAMES = tuple(f"{h}_{s}" for h in HISTORY_COLUMNS
                       for s in (*(f"lag{k}" for k in HISTORY_LAGS), f"mean{HISTORY_SPAN}"))
-# Summaries of all earlier examples, however long ago.
-WHOLE_HISTORY_NAMES = tuple(f"{h}_{s}_all" for h in HISTORY_COLUMNS for s in ("mean", "spread"))
+# Where a reading stands among those of all earlier examples, however long ago.
+WHOLE_HISTORY_NAMES = tuple(f"{h}_standing" for h in HISTORY_COLUMNS)
+MAX_STANDING = 5.0
 
 
 def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
@@ -160,19 +161,29 @@ def with_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
     return spread.select(*wide.columns, OWN, *out, *also(w)).filter(F.col(OWN)).drop(OWN)
 
 
+def log_scale(value: Column) -> Column:
+    """The logarithm of 1 + |value| with the sign of ``value``."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _sums(fold: Callable[[Column], Column]) -> list[Column]:
-    """Count, and sum and sum of squares of each summarised feature."""
+    """Count, and sum and sum of squares of each summarised feature on a log scale."""
     out = [fold(F.lit(1)).alias("n")]
     for c in HISTORY_COLUMNS:
-        out += [fold(feature(c)).alias(f"{c}_sum"), fold(feature(c) * feature(c)).alias(f"{c}_squares")]
+        value = log_scale(feature(c))
+        out += [fold(value).alias(f"{c}_sum"), fold(value * value).alias(f"{c}_squares")]
     return out
 
 
 def with_whole_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """The examples with mean and standard deviation of four features over all earlier examples of the well.
+    """The examples with the standing of four features among all earlier examples of the well.
 
+    The standing is the distance from the mean of the earlier values in standard
+    deviations, at most 5 and 0 without earlier values or spread. It compares a
+    well only with itself, so models carry over to other wells, and it is taken
+    on a log scale, so that one false reading does not mark all later examples.
     A long well is summed in blocks of steps; a row per block carries the sums
-    of the blocks before it. Values are NULL for a well's first example.
+    of the blocks before it.
     """
     block = F.floor(F.col(STEP) / block_size).alias("_block")
     blocks = wide.select("uwi", block, FEATURE_ARRAY).groupBy("uwi", "_block").agg(*_sums(F.sum))
@@ -191,8 +202,8 @@ def with_whole_history(wide: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
     for c in HISTORY_COLUMNS:
         mean = F.try_divide(total(f"{c}_sum"), total("n"))
         variance = F.try_divide(total(f"{c}_squares"), total("n")) - mean * mean
-        spread = F.when(total("n") > 0, F.sqrt(F.greatest(variance, F.lit(0.0))))
-        out += [mean.alias(f"{c}_mean_all"), spread.alias(f"{c}_spread_all")]
+        standing = F.try_divide(log_scale(feature(c)) - mean, F.sqrt(F.greatest(variance, F.lit(0.0))))
+        out.append(F.coalesce(clip(standing, -MAX_STANDING, MAX_STANDING), F.lit(0.0)).alias(f"{c}_standing"))
     return summed.select(*wide.columns, *out)
 
 

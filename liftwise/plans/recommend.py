@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftwise.operators import caller_model, policy, replay
+from liftwise.operators import caller_model, fitting, policy, replay
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
 from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
+from liftwise.plans.training import value_model_training_job
 from liftwise.schema import EXAMPLE_FEATURES
 from liftwise.session import job_folder
 from liftwise.sources.extract_files import CSV_OPTIONS, CSV_READ_OPTIONS, exact_text
@@ -95,26 +96,48 @@ REPORT_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in policy.REPORT_COLUMNS[1:]])
 
 
-def recommendation_job(spark: SparkSession, root: str, out_dir: str | None = None,
-                       run_date: dt.date | None = None, model_id: int | None = None,
-                       show: int = 20) -> DataFrame:
-    """Search settings for every well, publish the report as CSV named by run date, print the top wells.
+def publish_report(report: DataFrame, folder: str, run_date: dt.date, show: int = 0) -> DataFrame:
+    """Write the report as CSV under ``folder``, named by run date, and return it read back.
 
-    The report is written under ``<out_dir>/reports/run_date=<date>/`` and read
-    back, so the returned DataFrame and the printed top wells come from the
-    published file. An existing report of that date in the folder is an error.
+    ``show`` wells with the largest gain are printed from the published file.
+    An existing report of that date in the folder is an error.
     """
-    run_date = run_date or dt.date.today()
-    target = os.path.join(job_folder(spark, "recommendations", out_dir), "reports",
-                          f"run_date={run_date.isoformat()}")
-    report = recommendation_report(spark, root, model_id)
+    target = os.path.join(folder, "reports", f"run_date={run_date.isoformat()}")
     report.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
-    published = exact_text(spark.read.schema(REPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(target))
+    published = exact_text(report.sparkSession.read.schema(REPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(target))
     if show:
         policy.top_uplift(published, show).show(show, truncate=False)
     return published
 
 
+def recommendation_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                       run_date: dt.date | None = None, model_id: int | None = None,
+                       show: int = 20) -> DataFrame:
+    """Search settings for every well, publish the report as CSV named by run date, print the top wells."""
+    folder = job_folder(spark, "recommendations", out_dir)
+    return publish_report(recommendation_report(spark, root, model_id), folder, run_date or dt.date.today(), show)
+
+
+def fitted_recommendation_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                              run_date: dt.date | None = None, run_id: int = 1,
+                              min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
+    """Fit value models on the stored wells, then search every well's settings with the best one saved.
+
+    Models and log are kept under ``out_dir`` as by ``value_model_training_job``,
+    so a later run there goes on from them. Without a training well there is
+    no model and the report is empty.
+    """
+    folder = job_folder(spark, "fitted_recommendations", out_dir)
+    value_model_training_job(spark, root, folder, run_id, min_steps=min_steps)
+    best = fitting.saved_model(spark, folder, "best")
+    if best is None:
+        report = spark.createDataFrame([], REPORT_SCHEMA)
+    else:
+        wide = fitting.with_model_history(examples_of(spark, root))
+        report = policy.recommendations(policy.search_iterates(wide, fitting.as_terms(best), min_steps=min_steps))
+    return publish_report(report, folder, run_date or dt.date.today())
+
+
 def top_uplift(spark: SparkSession, root: str, k: int = 20, model_id: int | None = None) -> DataFrame:
     """The k wells with the largest predicted gain from the suggested settings."""
     return policy.top_uplift(recommendation_report(spark, root, model_id), k)
@@ -172,16 +195,15 @@ FROM ex JOIN scored ON ex.uwi = scored.uwi AND ex.step = scored.step
 """
 
 
-def sequence_model_policy_search(spark: SparkSession, root: str, model=None, model_id: int | None = None,
-                                 steps: int = policy.STEPS,
-                                 min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
-    """The per-well search run through a caller's sequence model (default: the stored polynomial model).
+def sequence_model_policy_search(spark: SparkSession, root: str, model: caller_model.ValueModel | None = None,
+                                 steps: int = policy.STEPS, min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
+    """The per-well search run through a caller's value model over each well's whole history.
 
-    ``model`` follows ``operators.caller_model.SequenceModel``: it reads a
-    well's last ``model.context`` examples and predicts the next rate and speed.
+    ``model`` predicts the next rate and speed from a well's last example and
+    summaries of all its earlier ones. The default is a ridge model fitted to
+    the examples of all searched wells.
     """
-    wide = examples_of(spark, root)
+    wide = examples_of(spark, root).filter(F.col("examples") >= min_steps)
     if model is None:
-        model = caller_model.PolynomialSequenceModel(stored_model(spark, root, model_id).terms)
-    floors = ws.well_tails(wide, min_steps).select("uwi", "speed_floor")
-    return caller_model.search_with_model(wide, floors, model, steps)
+        model = caller_model.TermsModel(fitting.fit_terms(fitting.model_inputs(wide)).terms)
+    return caller_model.search_with_model(ws.well_tails(fitting.with_model_history(wide), min_steps), model, steps)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from liftwise.operators import policy
 from liftwise.operators import value_model as vm
+from liftwise.operators.caller_model import TermsModel
 from liftwise.schema import FEATURES
 
 
@@ -100,7 +101,8 @@ def test_unknown_term_is_an_error(spark):
 def test_sequence_model_search_agrees_with_polynomial_search(spark, sf001):
     from liftwise.plans import recommend
     closed = {(r["uwi"], r["iteration"]): r for r in recommend.policy_search(spark, sf001).collect()}
-    numeric = recommend.sequence_model_policy_search(spark, sf001).collect()
+    model = TermsModel(recommend.stored_model(spark, sf001).terms)
+    numeric = recommend.sequence_model_policy_search(spark, sf001, model).collect()
     assert len(numeric) == len(closed) > 0
     for r in numeric:
         c = closed[(r["uwi"], r["iteration"])]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwise.operators import fitting
-from liftwise.plans import prepare, training
+from liftwise.plans import prepare, recommend, training
 from tests.conftest import tables_dir
 
 
@@ -39,6 +39,40 @@ def test_ridge_rounds_beat_the_mean_and_resume(spark, scratch):
     assert stopped.count() == 1
 
 
+def test_boosted_rounds_add_trees(spark, scratch):
+    rows = training.recurrent_value_model_fit(spark, tables_dir("sf0.1"), out_dir=scratch, trees=(3, 3)).collect()
+    first, second = sorted(rows, key=lambda r: r["epoch"])
+    assert second["loss"] < first["loss"]
+
+
+def test_fitted_model_is_saved_loaded_and_searched(spark, scratch):
+    root = tables_dir("sf0.1")
+    report = recommend.fitted_recommendation_job(spark, root, out_dir=scratch).collect()
+    floors = {r["uwi"]: r for r in prepare.fleet_speed_floor(spark, root).collect()}
+    assert {r["uwi"] for r in report} == set(floors)
+    fleet = sum(r["mean_rate"] for r in floors.values()) / len(floors)
+    off = far = 0.0
+    for r in report:
+        well = floors[r["uwi"]]
+        assert math.isclose(r["pred_mcfd"] - r["avg20_dmcfd"], well["mean_rate"], rel_tol=1e-9)
+        assert abs(r["diff_cr_pct_end_flow"]) <= 8 + 1e-9 and abs(r["diff_csg_minus_line"]) <= 8 + 1e-9
+        off += abs(r["pred_mcfd"] - r["dmcfd"] - well["mean_rate"])
+        far += abs(fleet - well["mean_rate"])
+    assert off < far
+    # The terms predict what the saved model predicts.
+    model = fitting.saved_model(spark, scratch, "best")
+    terms = fitting.as_terms(model)
+    inputs = prepare.training_inputs(spark, root).filter(F.col("back") < 5)
+    both = model.transform(inputs.select("uwi", "f", "rate", "speed", *fitting.INPUT_COLUMNS)).select(
+        "pred_rate", "pred_speed", terms.predict("rate").alias("r"), terms.predict("speed").alias("s")).collect()
+    assert both and all(math.isclose(b["pred_rate"], b["r"], rel_tol=1e-6, abs_tol=1e-4)
+                        and math.isclose(b["pred_speed"], b["s"], rel_tol=1e-6, abs_tol=1e-4) for b in both)
+
+
+def test_no_report_without_a_training_well(spark, sf001, scratch):
+    assert recommend.fitted_recommendation_job(spark, sf001, out_dir=scratch).count() == 0
+
+
 def test_a_stop_while_saving_fits_the_round_again(spark, scratch, monkeypatch):
     """The first run stops while it saves its model; the next one logs and saves every round."""
     root = tables_dir("sf0.1")
