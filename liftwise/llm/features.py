@@ -55,6 +55,7 @@ def with_labels(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame
     """The documents of about ``size`` rows of ``labels``, with its other columns.
 
     The sample's size is bounded, so it is sent to every executor and the texts stay where they are.
+    Repeated labels and repeated documents count once, so that no number of copies exceeds the bound.
     """
-    sample = hash_sample(labels.where(F.col("doc_id").isNotNull()), F.col("doc_id"), size)
-    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    sample = hash_sample(labels.where(F.col("doc_id").isNotNull()), F.col("doc_id"), size).distinct()
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()

@@ -27,21 +27,28 @@ AT_ONCE = 100_000
 def kth_largest(values: DataFrame, k: int) -> float:
     """The ``k``-th largest of one column of numbers, found by narrowing its range.
 
-    Each pass keeps the few hundredths of the rows around the wanted one, until
-    the rest is small enough to sort in one place.
+    Each pass keeps the few hundredths of the rows strictly between two values
+    around the wanted one, until the rest is small enough to sort in one place.
+    Rows that equal either value are settled by counting, however many they are.
     """
     inside, wanted = values.toDF("value"), k
+    value = F.col("value")
     while True:
         rows = inside.count()
         if rows <= AT_ONCE:
             return sorted((r[0] for r in inside.collect()), reverse=True)[wanted - 1]
         place = 1 - wanted / rows
-        low, high = inside.agg(F.percentile_approx(
+        bounds = inside.agg(F.percentile_approx(
             "value", [max(place - 0.01, 0.0), min(place + 0.01, 1.0)], 1000)).first()[0]
-        if low == high:
+        above_low, from_low, above_high, from_high = inside.agg(
+            *(F.count_if(test) for bound in bounds for test in (value > bound, value >= bound))).first()
+        low, high = bounds
+        if above_high < wanted <= from_high:
+            return high
+        if above_low < wanted <= from_low:
             return low
-        wanted -= inside.where(F.col("value") > high).count()
-        inside = inside.where(F.col("value").between(low, high))
+        wanted -= from_high
+        inside = inside.where((value > low) & (value < high))
 
 
 def importance_weights(documents: DataFrame, target: DataFrame) -> DataFrame:

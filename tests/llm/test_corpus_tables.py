@@ -149,6 +149,16 @@ def test_kth_largest_with_ties(spark, monkeypatch):
         assert resampling.kth_largest(frame, k) == sorted(values, reverse=True)[k - 1]
 
 
+def test_kth_largest_ends_next_to_a_value_that_most_rows_share(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "AT_ONCE", 10)
+    shared = [5.0] * 3000
+    values = [*(i / 100 for i in range(12)), *shared, *(9.0 + i for i in range(12))]
+    table = spark.createDataFrame([(v,) for v in values], "v double").cache()
+    ordered = sorted(values, reverse=True)
+    for k in (1, 12, 13, 3012, 3013, 3024):
+        assert resampling.kth_largest(table, k) == ordered[k - 1]
+
+
 def test_mixture_meets_its_targets(spark, scratch):
     rows = [(i, " ".join(np.random.default_rng(i).choice(WORDS[:200] if i % 4 else WORDS[200:], 50))) for i in range(400)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")
