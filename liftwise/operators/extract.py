@@ -96,6 +96,24 @@ def complete_cycles(cycles: DataFrame) -> DataFrame:
     return cycles.filter((F.col("is_partial_cycle") == 0) & F.col(CLOSE_TRIGGER).isNotNull())
 
 
+def _cycles_in_window(cycles: DataFrame, bores: DataFrame) -> DataFrame:
+    """Cycles joined to ``bores``, each within its well's date range.
+
+    Wells with a store file need only recent cycles and new wells all of them,
+    so each kind has its own scan with its own earliest date.
+    """
+    starts = bores.groupBy("has_store").agg(F.min("start_date").alias("earliest")).collect()
+    # Wells are a dimension: Spark broadcasts them when their estimated size is
+    # under the broadcast threshold, else it shuffles and splits a skewed
+    # wellbore's partition.
+    joined = None
+    for has_store, earliest in starts or [(False, BACKFILL_START)]:
+        part = cycles.filter(F.col("date_calc") >= F.lit(earliest)).join(
+            bores.filter(F.col("has_store") == has_store), "wellbore_id")
+        joined = part if joined is None else joined.unionByName(part)
+    return joined.filter(F.col("date_calc").between(F.col("start_date"), F.col("end_date")))
+
+
 def cycle_extract(cycles: DataFrame, wells: DataFrame, sections: DataFrame, objects: DataFrame,
                   as_of: dt.date, overlap: int = OVERLAP_DAYS) -> DataFrame:
     """New complete cycles per well id, joined to well and casing attributes, in extract columns.
@@ -107,13 +125,7 @@ def cycle_extract(cycles: DataFrame, wells: DataFrame, sections: DataFrame, obje
     window = extract_window(wells, objects, as_of, overlap)
     bores = wells.filter(F.col("uwi").isNotNull()).select("wellbore_id", "uwi", "wellname", "spud_date")
     bores = bores.join(window, "uwi")
-    # The per-well lower bound cannot reach the scan; the common upper bound can.
-    rows = complete_cycles(cycles).filter(F.col("date_calc") <= F.date_sub(F.lit(as_of), 1))
-    # Wells and sections are dimensions: Spark broadcasts them when their
-    # estimated size is under the broadcast threshold, else it shuffles and
-    # splits a skewed wellbore's partition.
-    joined = rows.join(bores, "wellbore_id").filter(
-        F.col("date_calc").between(F.col("start_date"), F.col("end_date")))
+    joined = _cycles_in_window(complete_cycles(cycles).filter(F.col("date_calc") <= F.date_sub(F.lit(as_of), 1)), bores)
     joined = joined.join(sections.select("wellbore_id", "casing_id", "tubing_id", "tubing_length_ft"),
                          "wellbore_id", "left")
     values = {c: F.col(c) for c in MEASURED_FEATURES}

@@ -180,10 +180,9 @@ def fleet_histograms(report: DataFrame, bins: int = BINS) -> DataFrame:
             v = clip(v, *rng)
         series.append(F.struct(F.lit(name).alias("series"), v.alias("v")))
     long = report.select(F.explode(F.array(*series)).alias("s")).select("s.*").filter(F.col("v").isNotNull())
-    # One row per well and series: the range of a series is a window over it.
-    per_series = Window.partitionBy("series")
-    ranged = long.select("series", "v", F.min("v").over(per_series).alias("lo"),
-                         F.max("v").over(per_series).alias("hi"))
+    # Ranges are aggregated first: seven rows that every task can hold, so no task gathers a whole series.
+    ranges = long.groupBy("series").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    ranged = long.join(F.broadcast(ranges), "series")
     width = F.col("hi") - F.col("lo")
     binned = ranged.withColumn(
         "bin", F.when(width == 0, F.lit(1)).otherwise(

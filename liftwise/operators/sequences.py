@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.operators.examples import EXAMPLES, FEATURE_ARRAY, STEP
+from liftwise.operators.sequence import POS, with_positions
 from liftwise.schema import EXAMPLE_FEATURES, FEATURES, LABELS, NEXT_CLOSE, NEXT_OPEN
 
 CHUNK_STEPS = 4096
@@ -96,12 +97,12 @@ def left_pad_batches(seqs: DataFrame, batch_size: int = 4) -> DataFrame:
     """Batches of ``batch_size`` wells in uwi order; each x and y padded at the front with zero rows.
 
     Ranks and batch lengths come from the narrow (uwi, num_time_steps) table,
-    so the sequences themselves are never moved into one partition.
+    so the sequences themselves are never moved, and the wells are ranked in
+    many range partitions.
     """
-    narrow = seqs.select("uwi", "num_time_steps")
-    # One row per well: ranking the fleet's ids needs no partitioning.
-    ranked = narrow.withColumn("batch_id", F.floor(
-        (F.row_number().over(Window.orderBy("uwi")) - 1) / F.lit(batch_size)).cast("long"))
+    narrow = seqs.select("uwi", "num_time_steps", F.lit(0).alias("_fleet"))
+    ranked = with_positions(narrow, "_fleet", ["uwi"]).withColumn(
+        "batch_id", F.floor(F.col(POS) / F.lit(batch_size)).cast("long"))
     ranked = ranked.withColumn("padded_length", F.max("num_time_steps").over(
         Window.partitionBy("batch_id")).cast("long"))
     joined = seqs.join(ranked.select("uwi", "batch_id", "padded_length"), "uwi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,9 @@ def test_landed_files_name_their_wells(spark, sf001, scratch):
     rows = read_extract_files_with_ids(spark, os.path.join(scratch, "landing", "*.csv"))
     assert rows.count() > 0
     assert rows.filter(F.col("file_uwi") != F.col("uwi")).count() == 0
+
+
+def test_extract_scans_wells_with_a_store_file_from_a_recent_date(spark, sf001, capsys):
+    extract.cycle_extract(spark, sf001).explain("formatted")
+    bounds = re.findall(r"GreaterThanOrEqual\(date_calc,(\d{4}-\d\d-\d\d)\)", capsys.readouterr().out)
+    assert len(set(bounds)) == 2 and max(bounds) > "2024-01-01"
