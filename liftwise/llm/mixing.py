@@ -8,7 +8,7 @@ times probability, summed over all documents, should equal each domain's target.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,11 @@ from liftwise.llm.tables import read_corpus, shared_folder, stored
 from liftwise.llm.words import chunks
 
 BUCKETS = 1 << 16
-GRID = 50
-MAX_ROUNDS = 60
-TOLERANCE = 1e-4
+# How much a rate's squared distance from one counts against the squared distance from the targets.
+PULL = 1e-8
+# Largest distance from the solution, as a share of all tokens.
+TOLERANCE = 1e-6
+HALVINGS = 12
 
 # Share of the mixture's tokens that each kind of text should have.
 TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
@@ -76,11 +78,12 @@ def fit_classifier(labelled: DataFrame, domains: list[str]) -> tuple[np.ndarray,
             moving = 0.9 * moving - 0.1 * slope
             weights += moving
         weights /= scale[:, None]
+        weights[-1, truth.sum(axis=0) == 0] = -1e9  # nothing tells such a domain apart
     return odds, weights
 
 
 def domain_posteriors(documents: DataFrame, classifier: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """doc_id, n_words and posterior: each domain's probability, in steps of one part in ``GRID``."""
+    """doc_id, n_words and posterior: each domain's probability."""
     model = documents.sparkSession.sparkContext.broadcast(classifier)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +91,8 @@ def domain_posteriors(documents: DataFrame, classifier: tuple[np.ndarray, np.nda
         for batch in batches:
             inputs, words = word_evidence(batch.column(1), odds)
             posterior = softmax(inputs @ weights)
-            parts = np.round(posterior * GRID)
-            parts[np.arange(len(parts)), posterior.argmax(axis=1)] += GRID - parts.sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words), pa.array(list(parts / GRID), pa.list_(pa.float64()))],
+                [batch.column(0), pa.array(words), pa.array(list(posterior), pa.list_(pa.float64()))],
                 ["doc_id", "n_words", "posterior"])
 
     source = documents.select("doc_id", "text")
@@ -99,56 +100,81 @@ def domain_posteriors(documents: DataFrame, classifier: tuple[np.ndarray, np.nda
     return source.mapInArrow(predicted, f"doc_id {kind}, n_words long, posterior array<double>")
 
 
-def rates_after(posterior: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's rate after the given projected gradient steps from a start of one, and where momentum leads.
-
-    Both depend on the posterior and the steps alone, so no state is kept between rounds.
-    """
-    rate = ahead = np.ones(len(posterior))
-    for k, step in enumerate(steps):
-        before, rate = rate, np.maximum(ahead - posterior @ step, 0)
-        ahead = rate + k / (k + 3) * (rate - before)
-    return rate, ahead
+def rates_at(posterior: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """Each document's rate: one, less what its domains cost."""
+    return np.maximum(1 - posterior @ prices, 0)
 
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
 
 
-def fit_rates(cells: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
-    """Gradient steps towards rates whose expected tokens per domain match ``targets`` (shares of all tokens).
+def mixture_sums(posteriors: DataFrame, prices: np.ndarray) -> np.ndarray:
+    """For each row of ``prices`` the sums, weighted by tokens, that ``fit_rates`` needs.
 
-    ``cells`` has the tokens of all documents that share a posterior. Each round
-    is one distributed sum. Domains are scaled by their size, which bounds the
-    curvature by one, so a step of one never overshoots.
+    These are the squared rates, the expected tokens per domain, and the products
+    of posteriors over the documents in use. All rows are summed in one pass.
     """
-    width = len(targets)
+    width = prices.shape[1]
+    shape = (len(prices), 1 + width + width * width)
 
-    def expected(steps: list[np.ndarray]) -> np.ndarray:
-        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(width)
-            for batch in batches:
-                posterior = matrix(batch.column(0), width)
-                total += (rates_after(posterior, steps)[1] * batch.column(1).to_numpy()) @ posterior
-            yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(total)], ["domain", "tokens"])
-
-        sums = cells.mapInArrow(summed, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
-        found = np.zeros(width)
-        for domain, tokens in sums:
-            found[domain] = tokens
-        return found
-
-    start = expected([])
-    tokens = start.sum()
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            posterior, tokens = matrix(batch.column(0), width), batch.column(1).to_numpy()
+            for row, price in zip(total, prices):
+                rate = rates_at(posterior, price)
+                row[0] += tokens @ rate ** 2
+                row[1:width + 1] += (tokens * rate) @ posterior
+                row[width + 1:] += (posterior.T @ (posterior * (tokens * (rate > 0))[:, None])).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())],
+                                         ["cell", "total"])
+
+    sums = (posteriors.select("posterior", "n_words").mapInArrow(summed, "cell int, total double")
+            .groupBy("cell").agg(F.sum("total")).collect())
+    found = np.zeros(shape)
+    for cell, total in sums:
+        found.flat[cell] = total
+    return found
+
+
+def fit_rates(sums: Callable[[np.ndarray], np.ndarray], targets: np.ndarray) -> np.ndarray:
+    """A price per domain, at which the rates' expected tokens match ``targets`` (shares of all tokens).
+
+    ``sums`` is ``mixture_sums`` of the documents. Of all rates that match, those
+    closest to one are one less a price per domain, or zero. The prices minimise a
+    convex function of as many variables as there are domains, so Newton's method
+    needs few passes, however much the domains overlap. Each pass tries a step and
+    its halves at once. The search ends at the solution, or where no step leads
+    further down in floating-point numbers.
+    """
+    width = len(targets)
+    prices = np.zeros(width)
+    start = sums(prices[None])[0]
+    tokens = start[0]
     if not tokens:
-        return []
-    size, steps, now = start / tokens, [], start / tokens
-    for _ in range(MAX_ROUNDS):
-        steps.append(np.where(size > 0, (now - targets) / np.maximum(size, 1e-12), 0))
-        before, now = now, expected(steps) / tokens
-        if np.abs(now - before).max() < TOLERANCE:
-            break
-    return steps
+        return prices
+    scale = np.where(start[1:width + 1] > 0, start[1:width + 1] / tokens, 1)
+    shares = 0.5 ** np.arange(HALVINGS)
+
+    def height(found: np.ndarray, at: np.ndarray, pull: float) -> np.ndarray:
+        return found[..., 0] / 2 + at @ targets + pull / 2 * at ** 2 @ scale
+
+    now = start / tokens
+    for pull in np.geomspace(1e-2, PULL, 4):
+        while True:
+            slope = targets - now[1:width + 1] + pull * scale * prices
+            if np.abs(slope).max() < TOLERANCE:
+                break
+            curve = now[width + 1:].reshape(width, width) + pull * np.diag(scale)
+            tried = prices - shares[:, None] * np.linalg.solve(curve, slope)
+            found = sums(tried) / tokens
+            heights = height(found, tried, pull)
+            best = heights.argmin()
+            if not heights[best] < height(now, prices, pull):
+                break
+            prices, now = tried[best], found[best]
+    return prices
 
 
 def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], folder: str) -> DataFrame:
@@ -157,21 +183,22 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str,
     ``labelled`` has domain and text, a bounded sample to learn from; rows of
     other domains are ignored. ``targets`` are the domains' shares of the
     mixture's tokens (words), which together are as many as the corpus has. A
-    rate is how often to use a document: 0.4 means in four of ten passes. If no
-    rates match the targets exactly, the scaled squares of the differences are
-    least. A null or empty text has no words, and the rate of its posterior;
+    rate is how often to use a document: 0.4 means in four of ten passes. Of all
+    rates that match the targets, those closest to one are taken. If none match,
+    the squares of the differences are least, each divided by the domain's size,
+    with a slight pull (``PULL``) of all rates towards one. A domain without
+    labelled rows has no documents. A null or empty text has no words, and the rate of its posterior;
     without labelled rows all domains are equally likely. Repeated rows each get
     a row; other columns are ignored. Posteriors are written to ``folder`` once.
     """
     domains = sorted(targets)
     classifier = fit_classifier(labelled.where(F.col("domain").isin(domains)), domains)
     posteriors = stored(domain_posteriors(documents, classifier), folder, "posteriors")
-    cells = stored(posteriors.groupBy("posterior").agg(F.sum("n_words").alias("tokens")), folder, "cells")
-    steps = fit_rates(cells, np.array([targets[d] for d in domains]))
+    prices = fit_rates(lambda tried: mixture_sums(posteriors, tried), np.array([targets[d] for d in domains]))
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate, _ = rates_after(matrix(batch.column(2), len(domains)), steps)
+            rate = rates_at(matrix(batch.column(2), len(domains)), prices)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
     kind = posteriors.schema["doc_id"].dataType.simpleString()

@@ -169,6 +169,23 @@ def test_mixture_meets_its_targets(spark, scratch):
     assert np.allclose(tokens / sum(r["n_words"] for r in got), [0.5, 0.5], atol=0.01)
 
 
+def test_mixture_of_domains_that_overlap_meets_its_targets(spark, scratch):
+    """Two of three domains differ in few words only, and the rarer one should become rarer still."""
+    def text(i: int) -> str:
+        rng = np.random.default_rng(i)
+        special = rng.random(40) < (0.5, 0.05, 0.12)[kinds[i]]
+        return " ".join(np.where(special, rng.choice(WORDS[:50] if kinds[i] == 0 else WORDS[50:60], 40),
+                                 rng.choice(WORDS[60:], 40)))
+
+    kinds = np.random.default_rng(0).choice(3, 3000, p=[0.1, 0.8, 0.1])
+    docs = spark.createDataFrame([(i, text(i), "abc"[kinds[i]]) for i in range(3000)],
+                                 "doc_id long, text string, domain string")
+    targets = {"a": 0.04, "b": 0.95, "c": 0.01}
+    got = mixing.mix_to_targets(docs.drop("domain"), docs.select("domain", "text"), targets, scratch).collect()
+    tokens = sum(np.array(r["posterior"]) * r["rate"] * r["n_words"] for r in got)
+    assert np.allclose(tokens / sum(r["n_words"] for r in got), list(targets.values()), atol=0.001)
+
+
 def test_url_rules(spark):
     urls = {1: "https://WWW.Example.com/en/1?x=://", 2: "http://a.example.com/en/", 3: "http://example.com", 4: None,
             5: "no scheme", 6: "http://x.net/es/a/b#c", 7: "http://notexample.com/en/1", 8: "http://x.net/esp"}
