@@ -6,7 +6,7 @@ them. Stages are written and read again, so each one starts from files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.llm.decontamination import contaminated
@@ -28,7 +28,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are mostly written in a known language."""
-    found = identify_languages(docs, docs)
+    found = identify_languages(with_identity(docs), docs)
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SHARE))
     return without(docs, stored(rejected.select("doc_id"), shared_folder(spark, "languages"), "rejected"))
 
@@ -36,7 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id."""
     folder = shared_folder(spark, "jaccard_join")
-    found = near_duplicates(docs, folder)
+    found = near_duplicates(with_identity(docs), folder)
     more = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id")
     kept = without(docs, stored(more, folder, "copies"))
     repeated = kept.groupBy("doc_id").count().where("count > 1")
@@ -45,7 +45,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    found = contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    found = contaminated(with_identity(docs), read_corpus(spark, sf_dir, "benchmark"))
     return without(docs, stored(found.select("doc_id"), shared_folder(spark, "decontamination"), "found"))
 
 
@@ -55,10 +55,21 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_to_targets(docs, labelled, TARGETS, shared_folder(spark, "mixing"))
 
 
+def identity() -> Column:
+    """doc_id and a digest of the text, as different texts may share an id or have none; those without come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                    F.unhex(F.md5("text")).alias("digest"))
+
+
+def with_identity(docs: DataFrame) -> DataFrame:
+    """text, and as doc_id the document's identity."""
+    return docs.select(identity().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not among the rejected ones."""
+    """The rows of ``docs`` whose identity is not among the rejected ones, which ``rejected`` has as doc_id."""
     ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    return docs.join(ids, identity().eqNullSafe(F.col("rejected_id")), "left_anti")
 
 
 STAGES = [

@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from liftwise.llm import (chat, decontamination, jaccard_join, languages, mixing, quality_rules, resampling,
                           token_counts, url_rules, warc)
+from liftwise.llm.tables import read_corpus
 
 DOCUMENT = "doc_id long, text string, lang string, source string, document string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -186,6 +188,21 @@ def test_mixture_of_domains_that_overlap_meets_its_targets(spark, scratch):
     assert np.allclose(tokens / sum(r["n_words"] for r in got), list(targets.values()), atol=0.001)
 
 
+def test_stages_reject_single_documents_under_shared_ids(spark, sf001, scratch):
+    """Made-up documents, several of them without an id and several with the same one."""
+    item = read_corpus(spark, sf001, "benchmark").where("length(text) > 60").first()["text"]
+    clean = [(None, prose(1)), (None, prose(2)), (7, prose(3)), (7, prose(4))]
+
+    def left(stage, *more):
+        docs = spark.createDataFrame([(*row, "en") for row in [*clean, *more]], "doc_id long, text string, lang string")
+        return Counter((r["doc_id"], r["text"]) for r in stage(spark, docs, sf001).collect())
+
+    assert left(corpus_pipeline.known_language, (None, "1 2 3"), (7, "4 5 6")) == Counter(clean)
+    assert left(corpus_pipeline.without_test_items, (None, item), (7, item)) == Counter(clean)
+    assert left(corpus_pipeline.without_copies, (None, prose(3)), (7, prose(5)), (1, prose(5))) == Counter(
+        [*clean, (1, prose(5))])
+
+
 def test_url_rules(spark):
     urls = {1: "https://WWW.Example.com/en/1?x=://", 2: "http://a.example.com/en/", 3: "http://example.com", 4: None,
             5: "no scheme", 6: "http://x.net/es/a/b#c", 7: "http://notexample.com/en/1", 8: "http://x.net/esp"}
