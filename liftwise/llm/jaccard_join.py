@@ -4,7 +4,8 @@ Every text is a set of five-word runs. A run of the search splits all sets on a
 sampled token that similar sets probably share, splits again on further ones
 where many sets remain together, and compares the sets of each small bucket
 directly. A similar pair may part on the way, so independent runs are repeated
-until the target recall is reached. Equal texts are joined first and count as
+until the target recall is reached, and more of them for the sets of buckets that
+were split further. Equal texts are joined first and count as
 one, and only bucket members with company are ever fetched and compared.
 """
 
@@ -22,51 +23,57 @@ from liftwise.llm.tables import read_corpus, shared_folder, stored
 from liftwise.llm.words import chunks, mix, plain_words, windows, word_hashes
 
 NGRAM = 5
-TOKENS = 32
 LEVELS = 3
+TOKENS = LEVELS + 1  # that a run samples
 # A bucket is split further above this size, and compared in blocks of BLOCK sets.
 SPLIT_ABOVE = 5_000
 BLOCK = 400
 BLOCK_TOKENS = 2_000_000
 
 
-def runs_for(similarity: float, recall: float) -> int:
+def runs_for(similarity: float, recall: float, tokens: int = 2) -> int:
     """Runs after which a pair of the given similarity has met with the target recall.
 
-    The first bucket of a run needs two sampled tokens in common.
+    The first bucket of a run needs two sampled tokens in common, the last one ``TOKENS``.
     """
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** 2))
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** tokens))
 
 
-def sampled_tokens(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each text ``TOKENS`` tokens of its set; two sets agree in each with a probability equal to their similarity."""
+def sampled_tokens(shingles: np.ndarray, first: np.ndarray, run: int) -> np.ndarray:
+    """For each text the run's own ``TOKENS`` tokens of its set.
+
+    Two sets agree in each with a probability equal to their similarity.
+    """
     tokens = np.empty((len(first) - 1, TOKENS), np.uint32)
     for k in range(TOKENS):
-        factor = np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        scrambled = ((shingles * factor) ^ np.uint64(k * 0x5851F42D)) * np.uint64(0xD6E8FEB86659FD93)
+        number = run * TOKENS + k
+        factor = np.uint64((2 * number + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        scrambled = ((shingles * factor) ^ np.uint64(number * 0x5851F42D)) * np.uint64(0xD6E8FEB86659FD93)
         tokens[:, k] = np.minimum.reduceat((scrambled >> np.uint64(32)).astype(np.uint32), first[:-1])
     return tokens
 
 
-def bucket_paths(tokens: np.ndarray, runs: int) -> np.ndarray:
+def bucket_paths(shingles: np.ndarray, first: np.ndarray, runs: range) -> np.ndarray:
     """The buckets of each text: one path of ``LEVELS`` nested keys for every run.
 
     The token on which a bucket is split depends on the bucket, so all its
-    members use the same one.
+    members use the same one. No token is used twice.
     """
-    paths = np.empty((len(tokens), runs, LEVELS), np.int64)
-    row = np.arange(len(tokens))
-    for run in range(runs):
+    paths = np.empty((len(first) - 1, len(runs), LEVELS), np.int64)
+    row = np.arange(len(paths))
+    for place, run in enumerate(runs):
+        tokens = sampled_tokens(shingles, first, run)
         key = np.full(len(tokens), mix(np.array([run + 1], np.uint64))[0])
-        for step in range(LEVELS + 1):
-            choice = (key % np.uint64(TOKENS)).astype(np.int64)
+        for step in range(TOKENS):
+            choice = step + (key % np.uint64(TOKENS - step)).astype(np.int64)
             key = mix(key * np.uint64(31) + tokens[row, choice])
+            tokens[row, choice] = tokens[:, step]
             if step:
-                paths[:, run, step - 1] = key.view(np.int64)
+                paths[:, place, step - 1] = key.view(np.int64)
     return paths
 
 
-def sketch_texts(texts: DataFrame, runs: int) -> DataFrame:
+def sketch_texts(texts: DataFrame, runs: range) -> DataFrame:
     """text_id, n_tokens and the bucket paths of every text with a word."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,8 +83,8 @@ def sketch_texts(texts: DataFrame, runs: int) -> DataFrame:
                 full = np.flatnonzero(sizes)
                 if not len(full):
                     continue
-                paths = bucket_paths(sampled_tokens(shingles, np.append(first[full], len(shingles))), runs)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(paths.ravel()), runs * LEVELS)
+                paths = bucket_paths(shingles, np.append(first[full], len(shingles)), runs)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(paths.ravel()), len(runs) * LEVELS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first_row, after - first_row).take(pa.array(full)),
                      pa.array(sizes[full]), lists.cast(pa.list_(pa.int64()))], ["text_id", "n_tokens", "paths"])
@@ -86,14 +93,12 @@ def sketch_texts(texts: DataFrame, runs: int) -> DataFrame:
         sketched, "text_id binary, n_tokens long, paths array<long>")
 
 
-def final_buckets(sketches: DataFrame, runs: int, folder: str) -> DataFrame:
-    """text_id, run, bucket, members and tokens: where each text ends up in each run, if not alone.
-
-    A bucket whose members all met in an earlier run's bucket of the same members is left out.
-    """
+def placed_texts(sketches: DataFrame, runs: range, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Where each text ends up in each run, if not alone; and the text_id of all texts whose bucket was split."""
     waiting = sketches.select("text_id", "n_tokens", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.slice("paths", r * LEVELS + 1, LEVELS))).alias("run", "path"))
-    final = None
+        F.sequence(F.lit(0), F.lit(len(runs) - 1)), lambda r: F.slice("paths", r * LEVELS + 1, LEVELS))).alias("run", "path"))
+    waiting = waiting.withColumn("run", F.col("run") + runs.start)
+    final = split = None
     for level in range(LEVELS):
         key = F.col("path")[level]
         sizes = (waiting.groupBy(key.alias("bucket")).agg(
@@ -104,6 +109,23 @@ def final_buckets(sketches: DataFrame, runs: int, folder: str) -> DataFrame:
         ready = placed if level == LEVELS - 1 else placed.where(F.col("members") <= SPLIT_ABOVE)
         final = ready if final is None else final.unionByName(ready)
         waiting = placed.where(F.col("members") > SPLIT_ABOVE).select("text_id", "n_tokens", "run", "path")
+        split = waiting.select("text_id").distinct() if split is None else split
+    return final, split
+
+
+def final_buckets(texts: DataFrame, similarity: float, recall: float, folder: str) -> DataFrame:
+    """text_id, run, bucket, members and tokens: where each text ends up in each run, if not alone.
+
+    Similar texts part more easily in a bucket that is split further. Those texts
+    go through as many runs again as reach the target recall at the deepest split.
+    A bucket whose members all met in an earlier run's bucket of the same members is left out.
+    """
+    runs = range(runs_for(similarity, recall))
+    final, split = placed_texts(sketch_texts(texts, runs).dropDuplicates(["text_id"]), runs, folder)
+    if not split.isEmpty():
+        more = range(len(runs), len(runs) + runs_for(similarity, recall, TOKENS))
+        sketches = sketch_texts(texts, more).join(split, "text_id", "left_semi").dropDuplicates(["text_id"])
+        final = final.unionByName(placed_texts(sketches, more, f"{folder}/more")[0])
     earliest = (final.select("who", "also", "members", "run", "bucket").distinct()
                 .groupBy("who", "also", "members").agg(F.min(F.struct("run", "bucket")).alias("kept"))
                 .select(F.col("kept.bucket").alias("kept_bucket")))
@@ -245,19 +267,18 @@ def near_duplicates(documents: DataFrame, folder: str, similarity: float = 0.8,
     words are what white space separates. class_id is the smallest doc_id that
     links lead to, and n_links the number of other documents linked directly,
     equal texts included. Each link between different texts is found with a
-    probability of at least ``recall``, where buckets stay below ``SPLIT_ABOVE``
-    sets; nothing is lost for equal texts. A null text, or one without a word,
+    probability of at least ``recall``, however many texts are alike; nothing is
+    lost for equal texts. A null text, or one without a word,
     has no links and a class of its own. Repeated rows count as documents; other
     columns are ignored. Intermediate tables are written to ``folder``.
     """
-    runs = runs_for(similarity, recall)
     worded = F.col("text").rlike(r"[^ \t\n\x0B\f\r]")
     named = documents.select("doc_id", F.when(worded, F.unhex(F.md5("text"))).alias("text_id"), "text")
     ids = stored(named.select("doc_id", "text_id"), folder, "ids")
     copies = ids.dropna(subset=["text_id"]).groupBy("text_id").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    sketches = sketch_texts(named.where(worded), runs).dropDuplicates(["text_id"])
-    buckets = stored(final_buckets(sketches, runs, folder), folder, "buckets")
+    buckets = stored(final_buckets(named.where(worded), similarity, recall, folder), folder, "buckets")
+    runs = 1 + (buckets.agg(F.max("run")).first()[0] or 0)
     wanted = copies.join(buckets.select("text_id").distinct(), "text_id")
     texts = (named.join(wanted.withColumnRenamed("text_id", "wanted_id"), F.col("doc_id").eqNullSafe(F.col("first_id"))
                         & (F.col("text_id") == F.col("wanted_id")))

@@ -69,6 +69,17 @@ def test_large_bucket_is_compared_in_blocks(spark, scratch, monkeypatch):
         assert r["n_links"] == sum(len(own & s) >= 0.8 * len(own | s) for s in sets.values()) - 1
 
 
+def test_pairs_in_split_buckets_are_found(spark, scratch, monkeypatch):
+    """Pairs of similarity 0.81, all of whose buckets are split to the end."""
+    monkeypatch.setattr(jaccard_join, "SPLIT_ABOVE", 1)
+    rows = []
+    for i in range(1500):
+        words = prose(i, 99).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:30], "new", *words[31:60], "new", *words[61:]]))]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert got.where("n_links = 0").count() <= 2 * 5
+
+
 def test_quality_measures_equal_plain_counts(spark, documents, texts, scratch):
     judged = quality_rules.apply_quality_rules(documents, scratch)
     assert judged.select("document.*").columns == documents.columns
