@@ -18,6 +18,9 @@ SPACES = r"[ \t\n\x0B\f\r]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# The range ends this many distances between median and upper quartile above the
+# quartile: six standard deviations for normally distributed measures.
+REACH = 8
 
 # Measure, and how far above the usual range it may lie in any group. The slack
 # keeps groups without any spread from rejecting the first document that differs.
@@ -79,8 +82,8 @@ def usual_ranges(rows: DataFrame, min_documents: int) -> DataFrame:
             F.sum("documents").alias("documents"), *(F.kll_merge_agg_double(name).alias(name) for name in SLACK))
 
     def highest(name: str) -> Column:
-        usual, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.5, 0.9))
-        return high + 3 * (high - usual) + SLACK[name]
+        usual, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.5, 0.75))
+        return high + REACH * (high - usual) + SLACK[name]
 
     enough = F.col("documents") >= min_documents
     overall = merged().where("documents > 0").select(*map(highest, SLACK)).first() or [None] * len(SLACK)
@@ -100,7 +103,8 @@ def apply_quality_rules(documents: DataFrame, folder: str, carry: list[str] | No
     Words are runs of characters other than white space. A document fails the
     base rules with fewer than 10 words, or if more than a fifth of its words
     lie in five-word windows that occur twice or more in it. Of the others those
-    are kept whose measures stay within their group's usual range; groups of
+    are kept whose measures stay within their group's usual range, which junk does
+    not widen as long as it is less than a quarter of the group; groups of
     fewer than ``min_documents`` documents use their language's range, and small
     languages that of all documents. A null text has no words, null languages
     and sources form groups of their own, and repeated rows each get a row. The

@@ -106,6 +106,16 @@ def test_thresholds_follow_the_source(spark, scratch):
     assert {r["document"]["doc_id"] for r in judged.where("not kept").collect()} == {0}
 
 
+def test_much_junk_does_not_widen_the_usual_range(spark, scratch):
+    """Made-up source in which 15 of 100 documents consist of symbols."""
+    rows = [(i, prose(i, 100).replace(" ", " ## " if i < 15 else " "), "en", "web") for i in range(100)]
+    judged = quality_rules.apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), scratch, min_documents=10)
+    rejected = {r["document"]["doc_id"] for r in judged.where("not kept and not base_failed").collect()}
+    failed = {r["document"]["doc_id"] for r in judged.where("base_failed").collect()}
+    assert rejected == set(range(15)) and not failed
+
+
 def test_test_items_are_found_in_whole_texts(spark):
     item = "Which well lifts its plunger first in spring?\nThe seventh well of the northern field does so."
     items = spark.createDataFrame([(7, item), (8, prose(9, 30)), (9, None), (None, "a b c d e f g")],
