@@ -114,8 +114,8 @@ def language_shares(evidence: np.ndarray, owner: np.ndarray, documents: int) ->
 def identify_languages(documents: DataFrame, labelled: DataFrame, sample_per_language: int = 2000) -> DataFrame:
     """``documents`` (doc_id, text) with lang_pred, score and shares.
 
-    The models learn from about ``sample_per_language`` rows of each language in
-    ``labelled`` (lang, text), chosen by a hash of the text; rows without a
+    The models learn from about ``sample_per_language`` different texts of each
+    language in ``labelled`` (lang, text), chosen by their hash; copies and rows without a
     language do not count. lang_pred is the language that wrote the largest share
     of the whole text, score that share, and shares those of all languages found.
     A null text or one without a letter is ``und`` with score 0 and no shares, and
@@ -123,11 +123,12 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, sample_per_lan
     columns are ignored.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    distinct = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(sample_per_language / size)).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     names, counts = count_grams(chosen)
     smoothed = counts + 0.1
     table = (np.log(smoothed / smoothed.sum(axis=0)) * TEMPER).astype(np.float32)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from liftwise.llm.features import gram_totals, hashed_grams, with_labels
 from liftwise.llm.tables import read_corpus, shared_folder, stored
@@ -96,8 +97,8 @@ def domain_posteriors(documents: DataFrame, classifier: tuple[np.ndarray, np.nda
                 ["doc_id", "n_words", "posterior"])
 
     source = documents.select("doc_id", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(predicted, f"doc_id {kind}, n_words long, posterior array<double>")
+    schema = StructType([source.schema["doc_id"]]).add("n_words", "long").add("posterior", ArrayType(DoubleType()))
+    return source.mapInArrow(predicted, schema)
 
 
 def rates_at(posterior: np.ndarray, prices: np.ndarray) -> np.ndarray:
@@ -201,8 +202,7 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str,
             rate = rates_at(matrix(batch.column(2), len(domains)), prices)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
-    kind = posteriors.schema["doc_id"].dataType.simpleString()
-    return posteriors.mapInArrow(rated, f"doc_id {kind}, n_words long, posterior array<double>, rate double")
+    return posteriors.mapInArrow(rated, StructType([*posteriors.schema]).add("rate", "double"))
 
 
 def labelled_kinds(documents: DataFrame, labels: DataFrame, labelled_rows: int = 10_000) -> DataFrame:

@@ -291,3 +291,36 @@ def test_empty_tables_give_no_rows(spark, documents, scratch):
                warc.write_warc(pages, f"{scratch}/e"), decontamination.contaminated(none, items),
                decontamination.contaminated(documents, items), chat.conversation_digests(talks)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_languages_are_learned_from_distinct_texts(spark):
+    """Made-up copies of one text outnumber a language's other texts a thousand to one."""
+    rng = np.random.default_rng(0)
+    texts = {lang: ["".join(rng.choice([*letters, " "], 300)) for _ in range(60)]
+             for lang, letters in (("aa", "abcdefghij"), ("zz", "ghijklmnop"))}
+    rows = [(lang, t) for lang, own in texts.items() for t in own[:50]] + [("aa", texts["aa"][0])] * 50_000
+    known = spark.createDataFrame(rows, "lang string, text string")
+    asked = spark.createDataFrame([(lang, t) for lang, own in texts.items() for t in own[50:]], "doc_id string, text string")
+    found = languages.identify_languages(asked, known, sample_per_language=50).collect()
+    assert all(r["lang_pred"] == r["doc_id"] for r in found)
+
+
+def test_whole_pipeline_keeps_texts_and_single_documents(spark, sf001):
+    """Made-up documents with repeated rows, missing ids and column names that the stages use themselves."""
+    rows = [(i, prose(i), "en", "s", "x") for i in range(30)] + [(None, prose(40), None, None, None), (None, prose(41), "en", "s", "x")]
+    rows += [rows[3], rows[3], (2, prose(43), "en", "s", "x"), (50, None, "en", "s", "x"), (51, prose(5), "en", "s", "x"), (52, "1 2", None, "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, rejected_id string")
+    docs = docs.withColumn("rate", F.lit(1)).withColumn("bits", F.lit(2))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+        assert docs.columns == ["doc_id", "text", "lang", "source", "rejected_id", "rate", "bits"]
+    docs = corpus_pipeline.mixed(spark, docs, sf001)
+    assert docs.columns == ["doc_id", "text", "lang", "source", "rejected_id", "bits", "n_words", "posterior", "rate"]
+    assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter({(r[0], r[1]) for r in rows[:35]})
+
+
+def test_pipeline_of_an_empty_table(spark, sf001, documents):
+    docs = documents.drop("document").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf001)
+    assert docs.count() == 0
