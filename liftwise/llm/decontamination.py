@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,38 +33,52 @@ KEYS_AT_ONCE = 50_000
 
 
 @dataclass
-class Entry:
-    """A stretch of an item of at most ``ENTRY_WORDS`` words."""
+class Item:
+    """A test item: the hashes of its words, question first, and of its runs of ``NGRAM`` words, or fewer if it is shorter."""
 
-    item: int
+    number: int
     words: np.ndarray
-    shingles: np.ndarray
     question_words: int
 
-    def overlap(self, passage_shingles: np.ndarray) -> tuple[float, float]:
-        """The shares of the question's and the answer's words that lie in runs shared with a passage."""
+    @property
+    def run(self) -> int:
+        return min(NGRAM, len(self.words))
+
+    @cached_property
+    def runs(self) -> np.ndarray:
+        return windows(self.words, np.array([0, len(self.words)]), self.run)[0]
+
+    def overlap(self, passage: np.ndarray) -> tuple[float, float]:
+        """The shares of the question's and the answer's words that lie in runs shared with a passage (its words)."""
         covered = np.zeros(len(self.words), bool)
-        for start in np.flatnonzero(np.isin(self.shingles, passage_shingles)):
-            covered[start:start + NGRAM] = True
+        if len(passage) >= self.run:
+            shared = np.isin(self.runs, windows(passage, np.array([0, len(passage)]), self.run)[0])
+            for start in np.flatnonzero(shared):
+                covered[start:start + self.run] = True
         question, answer = covered[:self.question_words], covered[self.question_words:]
         return float(question.mean()) if len(question) else 1.0, float(answer.mean()) if len(answer) else 1.0
 
 
+@dataclass
+class Entry:
+    """A stretch of an item of at most ``ENTRY_WORDS`` words."""
+
+    item: Item
+    words: np.ndarray
+
+
 def hashed_words(text: str) -> np.ndarray:
     octets = np.frombuffer(text.encode(), np.uint8)
     return word_hashes(octets, np.array([0, len(octets)]), folded_words())[0]
 
 
-def entries_of(item: int, question: str, answer: str) -> list[Entry]:
-    """An item's entries; an item of fewer than ``NGRAM`` words has none."""
+def entries_of(number: int, question: str, answer: str) -> list[Entry]:
+    """An item's entries; a single word is no item."""
     asked = hashed_words(question)
-    words = np.concatenate([asked, hashed_words(answer)])
-    if len(words) < NGRAM:
+    item = Item(number, np.concatenate([asked, hashed_words(answer)]), len(asked))
+    if len(item.words) < 2:
         return []
-    pieces = -(-len(words) // ENTRY_WORDS)
-    limits = np.linspace(0, len(words), pieces + 1).astype(int)
-    return [Entry(item, words[a:b], windows(words[a:b], np.array([0, b - a]), NGRAM)[0],
-                  int(np.clip(len(asked) - a, 0, b - a))) for a, b in zip(limits[:-1], limits[1:])]
+    return [Entry(item, part) for part in np.array_split(item.words, -(-len(item.words) // ENTRY_WORDS))]
 
 
 class ItemIndex:
@@ -151,12 +166,14 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for at, entry, score in self.search(keys // len(self.terms), keys % len(self.terms), threshold):
             owner = int(np.searchsorted(base + steps, at, side="right"))
+            item = self.entries[entry].item
+            # One stretch leads to the passage; the whole item is judged, so its other stretches must be near.
+            rest = len(item.words) - len(self.entries[entry].words)
             begin = first[owner] + (at - base[owner]) * self.stride
-            end = min(begin + 2 * self.stride, first[owner + 1])
-            own = windows(words[begin:end], np.array([0, end - begin]), NGRAM)[0]
-            asked, answered = self.entries[entry].overlap(own)
+            asked, answered = item.overlap(words[max(begin - rest, first[owner]):
+                                                 min(begin + 2 * self.stride + rest, first[owner + 1])])
             if min(asked, answered) >= overlap:
-                key = (owner, self.entries[entry].item)
+                key = (owner, item.number)
                 best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, asked, answered))
         return [(*key, *value) for key, value in sorted(best.items())]
 
@@ -176,10 +193,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float =
 
     ``benchmark`` has item_id and text, or question and answer instead of text.
     score is the BM25 score of the item for the best passage, as a share of what
-    the whole item would score; items below ``threshold`` are not looked at. Of
-    the words of question and answer at least ``overlap`` each must lie in
+    the whole item would score; items below ``threshold`` are not looked at. An item of
+    more than 100 words is searched by stretches, and score is that of the best one. Of
+    the words of the whole question and answer at least ``overlap`` each must lie in
     five-word runs that the passage repeats. Case and punctuation do not count.
-    Items of fewer than five words and null texts are never found; repeated rows
+    An item of two to four words must be repeated as it stands. Items of one word and null texts are never found; repeated rows
     each have results; other columns are ignored. The items are searched in
     blocks of ``ITEMS_AT_ONCE``, which bounds the index sent to the executors.
     """

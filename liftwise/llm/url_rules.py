@@ -1,7 +1,7 @@
 """URL rules: allow or block pages by host suffix and path prefix.
 
-Each URL is expanded into the expressions that a rule could name: every suffix
-of its host with every prefix of its path that ends in a slash. The expressions
+Each URL is expanded into the expressions that a rule could name: suffixes of its
+host with prefixes of its path that end in a slash, as long as those of the rules. The expressions
 meet the rules in an equi-join on a short hash, and the full digest and the
 rest of the rule's path are confirmed afterwards, so the rule list may be as
 long as the page table.
@@ -41,6 +41,14 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 1)
 
 
+def occurrences(text: str, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(F.col(text), F.lit(character), F.lit("")))
+
+
+def url_key(url: Column) -> Column:
+    return F.unhex(F.md5(url))
+
+
 def expression_digest(host: Column, folder: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), folder), 256)
 
@@ -59,36 +67,39 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     of equal rules with both verdicts, block. A page that no rule fits gets a
     null rule and ``default``. A null URL, or one without ``://``, has an empty
     host and path. Rules with a null host, path or verdict are ignored. Repeated
-    pages each get a row; other columns are ignored.
+    pages each get a row; other columns are ignored. URLs may have any length: the
+    work for one grows with the number of different shapes (labels of the host,
+    slashes of the path) that rules have.
     """
-    urls = pages.select("url").where(F.col("url").isNotNull()).distinct()
-    urls = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.split(folder_of(F.col("path")), "/")
-    expressions = (urls.where(F.col("path") != "")
-                   .select("url", "path", F.explode(suffixes).alias("suffix"), steps.alias("steps"))
-                   .select("url", "path", "suffix", "steps",
-                           F.explode(F.sequence(F.lit(1), F.greatest(F.size("steps") - 1, F.lit(1)))).alias("depth"))
-                   .select("url", "path", expression_digest(
-                       F.col("suffix"),
-                       F.concat(F.array_join(F.slice("steps", F.lit(1), F.col("depth")), "/"), F.lit("/")))
-                       .alias("digest"))
-                   .withColumn("short", short_hash(F.col("digest"))))
     known = (rules.select(F.translate("host", UPPER, LOWER).alias("rule_host"), F.col("path").alias("rule_path"),
                           F.col("verdict").alias("rule_verdict")).dropna()
-             .withColumn("rule_digest", expression_digest(F.col("rule_host"), folder_of(F.col("rule_path"))))
+             .withColumn("folder", folder_of(F.col("rule_path")))
+             .withColumn("rule_digest", expression_digest(F.col("rule_host"), F.col("folder")))
              .withColumn("short", short_hash(F.col("rule_digest"))))
+    # A long URL has only as many expressions as there are shapes of rules, and none of them carries the URL.
+    shapes = known.select((occurrences("rule_host", ".") + 1).alias("labels"), occurrences("folder", "/").alias("steps")).distinct()
+    shapes = F.array(*(F.struct(F.lit(row["labels"]).alias("labels"), F.lit(row["steps"]).alias("steps"))
+                       for row in shapes.collect())).cast("array<struct<labels:int,steps:int>>")
+    urls = pages.select(url_key(F.col("url")).alias("key"), url_host(F.col("url")).alias("host"),
+                        url_path(F.col("url")).alias("path")).where(F.col("path") != "").distinct()
+    expressions = (urls.withColumns({"labels": occurrences("host", ".") + 1, "steps": occurrences("path", "/")})
+                   .withColumn("shape", F.explode(shapes))
+                   .where((F.col("shape.labels") <= F.col("labels")) & (F.col("shape.steps") <= F.col("steps")))
+                   .withColumns({"suffix": F.expr("substring_index(host, '.', -shape.labels)"),
+                                 "prefix": F.expr("if(shape.steps = 0, '', substring_index(path, '/', shape.steps) || '/')")})
+                   .select("key", expression_digest(F.col("suffix"), F.col("prefix")).alias("digest"),
+                           F.expr("substring_index(substring(path, length(prefix) + 1), '/', 1)").alias("next_step"))
+                   .withColumn("short", short_hash(F.col("digest"))))
     best = F.max(F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
         (F.col("rule_verdict") == "block").alias("blocks"),
         F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict")))
     fitting = (expressions.join(known, "short")
-               .where((F.col("digest") == F.col("rule_digest")) & F.expr("startswith(path, rule_path)"))
-               .groupBy(F.col("url").alias("judged_url")).agg(best.alias("best")))
+               .where((F.col("digest") == F.col("rule_digest"))
+                      & F.expr("startswith(next_step, substring(rule_path, length(folder) + 1))"))
+               .groupBy("key").agg(best.alias("best")))
     url = F.col("url")
-    return (pages.select("page_id", "url").join(fitting, url == F.col("judged_url"), "left")
+    return (pages.select("page_id", "url").withColumn("key", url_key(url)).join(fitting, "key", "left")
             .select("page_id", url_host(url).alias("host"), url_path(url).alias("path"),
                     F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))

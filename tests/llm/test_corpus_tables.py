@@ -324,3 +324,38 @@ def test_pipeline_of_an_empty_table(spark, sf001, documents):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf001)
     assert docs.count() == 0
+
+
+def test_test_items_of_any_length_equal_plain_overlaps(spark):
+    """Made-up items of 1 to 500 words, repeated whole, without their answer, in half, and with changed words."""
+    items, docs = [], []
+    for k, size in enumerate([1, 2, 3, 4, 5, 6, 20, 99, 100, 101, 150, 250, 500]):
+        words = [f"{WORDS[i]}x{k}" for i in np.random.default_rng(k).integers(0, 400, size)]
+        cut = 3 * size // 4
+        items.append((k, " ".join(words[:cut]), " ".join(words[cut:])))
+        changed = [w if i % 60 else "other" for i, w in enumerate(words)]
+        for part in (words, words[:cut], words[cut:], words[size // 2:], changed):
+            docs.append((len(docs), f"{prose(len(docs), 130)} {' '.join(part)} {prose(900 + len(docs), 250)}"))
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, question string, answer string"))
+    want = set()
+    for k, question, answer in items:
+        words = (question + " " + answer).split()
+        size, asked = min(5, len(words)), len(question.split())
+        for i, text in docs:
+            own = text.split()
+            runs = {tuple(own[j:j + size]) for j in range(len(own) - size + 1)}
+            covered = {p for j in range(len(words) - size + 1) if tuple(words[j:j + size]) in runs for p in range(j, j + size)}
+            shares = [sum(p in covered for p in part) / len(part) for part in (range(asked), range(asked, len(words))) if part]
+            if len(words) > 1 and min(shares) >= 0.8:
+                want.add((i, k))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and len(want) > 15
+
+
+def test_long_urls_take_no_longer(spark):
+    rules = spark.createDataFrame([*url_rules.SITE_RULES, ("net", "/a/b/c", "block"), ("net", "x", "block")],
+                                  "host string, path string, verdict string")
+    urls = ["http://x.net/es/" + "a/" * 200_000, "http://" + "a." * 100_000 + "example.com/en/", "http://x.net/a/b/cd/e",
+            "http://x.net/a/b/d", "http://x.net" + "/" * 100_000]
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert [r["rule"] for r in got.orderBy("page_id").collect()] == ["net/es/", "example.com/en/", "net/a/b/c", None, None]
