@@ -1,12 +1,14 @@
 """From raw documents to a training mixture, stage by stage.
 
 Each stage takes the documents that its predecessor kept and decides on all of
-them. Stages are written and read again, so each one starts from files.
+them. Stages are written and read again, so each one starts from files. A null
+text has no words and goes in the first stage, nulls in other columns are values
+like any other, and of repeated rows one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.llm.decontamination import contaminated
@@ -14,6 +16,7 @@ from liftwise.llm.jaccard_join import near_duplicates
 from liftwise.llm.languages import UNKNOWN, identify_languages
 from liftwise.llm.mixing import TARGETS, labelled_kinds, mix_to_targets
 from liftwise.llm.quality_rules import apply_quality_rules
+from liftwise.llm.rejection import identity, with_identity, without
 from liftwise.llm.tables import read_corpus, shared_folder, stored
 
 # A text in which no language has written this share is a jumble.
@@ -22,8 +25,9 @@ LEAST_LANGUAGE_SHARE = 0.35
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    judged = apply_quality_rules(docs, shared_folder(spark, "quality_rules"))
-    return judged.where("kept").select("document.*")
+    folder = shared_folder(spark, "quality_rules")
+    judged = apply_quality_rules(with_identity(docs, "lang", "source"), folder, carry=["doc_id"])
+    return without(docs, stored(judged.where("not kept").select("document.doc_id"), folder, "rejected"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +38,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Of documents that share doc_id and text, too, one stays.
+    """
     folder = shared_folder(spark, "jaccard_join")
-    found = near_duplicates(with_identity(docs), folder)
-    more = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id")
-    kept = without(docs, stored(more, folder, "copies"))
-    repeated = kept.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    found = stored(near_duplicates(with_identity(docs), folder), folder, "classes")
+    first = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    copies = found.where(~first).select("doc_id")
+    repeated = found.where(first & (F.col("n_links") > 0)).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return without(docs, copies)
+    named = docs.join(repeated.withColumnRenamed("doc_id", "repeated_document"),
+                      identity().eqNullSafe(F.col("repeated_document")), "left_semi")
+    return without(docs, copies.unionByName(repeated)).unionByName(named.dropDuplicates(["doc_id", "text"]))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,26 +61,15 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the rate at which to use each, so that kinds of text have their target shares."""
-    labelled = labelled_kinds(docs, read_corpus(spark, sf_dir, "labels"))
-    return mix_to_targets(docs, labelled, TARGETS, shared_folder(spark, "mixing"))
-
-
-def identity() -> Column:
-    """doc_id and a digest of the text, as different texts may share an id or have none; those without come last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
-                    F.unhex(F.md5("text")).alias("digest"))
-
+    """All documents with n_words, posterior and rate: how often to use each, so that kinds of text have their target shares.
 
-def with_identity(docs: DataFrame) -> DataFrame:
-    """text, and as doc_id the document's identity."""
-    return docs.select(identity().alias("doc_id"), "text")
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose identity is not among the rejected ones, which ``rejected`` has as doc_id."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, identity().eqNullSafe(F.col("rejected_id")), "left_anti")
+    Columns of the documents with one of these names are replaced.
+    """
+    labelled = labelled_kinds(docs, read_corpus(spark, sf_dir, "labels"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    rates = mix_to_targets(whole, labelled, TARGETS, shared_folder(spark, "mixing"))
+    new = [name for name in rates.columns if name != "doc_id"]
+    return rates.select(*(F.col("doc_id")[name].alias(name) for name in docs.columns if name not in new), *new)
 
 
 STAGES = [
@@ -82,7 +82,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; each stage's result is kept in the shared folder."""
+    """The documents under ``sf_dir`` that pass all stages, with all their columns and the rate at which to use each.
+
+    Each stage's result is kept in the shared folder.
+    """
     folder = shared_folder(spark, "corpus_pipeline")
     docs = read_corpus(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
