@@ -195,15 +195,21 @@ FROM ex JOIN scored ON ex.uwi = scored.uwi AND ex.step = scored.step
 """
 
 
-def sequence_model_policy_search(spark: SparkSession, root: str, model: caller_model.ValueModel | None = None,
+def sequence_model_scores(spark: SparkSession, root: str,
+                          model: caller_model.SequenceModel | None = None) -> DataFrame:
+    """Predicted rate and speed at every example by a caller's model that reads the well's whole history.
+
+    The default model expects what is usual in the well, corrected for its next controls.
+    """
+    return caller_model.score_with_model(examples_of(spark, root), model or caller_model.RunningMeansModel())
+
+
+def sequence_model_policy_search(spark: SparkSession, root: str, model: caller_model.SequenceModel | None = None,
                                  steps: int = policy.STEPS, min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
-    """The per-well search run through a caller's value model over each well's whole history.
+    """The per-well search run through a caller's value model, which has read each well's whole history.
 
-    ``model`` predicts the next rate and speed from a well's last example and
-    summaries of all its earlier ones. The default is a ridge model fitted to
-    the examples of all searched wells.
+    The default model is that of ``sequence_model_scores``.
     """
     wide = examples_of(spark, root).filter(F.col("examples") >= min_steps)
-    if model is None:
-        model = caller_model.TermsModel(fitting.fit_terms(fitting.model_inputs(wide)).terms)
-    return caller_model.search_with_model(ws.well_tails(fitting.with_model_history(wide), min_steps), model, steps)
+    return caller_model.search_with_model(wide, ws.well_tails(wide, min_steps), model or caller_model.RunningMeansModel(),
+                                          steps)

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StructField, StructType,
+                               TimestampNTZType)
 
 from liftwise.functions.clean import is_finite
 from liftwise.schema import CLOSE_TRIGGER, CYCLE_CALC_SCHEMA, OPEN_TRIGGER
@@ -49,6 +50,13 @@ DELTAS_SCHEMA = StructType([
     StructField("cycles", LongType()), StructField("wells", LongType()), StructField("batch", LongType())])
 
 
+UPDATES_SCHEMA = StructType([
+    StructField("wellbore_id", LongType()), StructField("best", StructType([
+        StructField("start_time", TimestampNTZType()), StructField("cycle_index", LongType()),
+        StructField("date_calc", DateType()), StructField("last_close", DoubleType()),
+        StructField("last_open", DoubleType())]))])
+
+
 def _daily_delta(state: str):
     rows_dir, delta_dir = f"{state}/rows", f"{state}/deltas"
 
@@ -125,6 +133,6 @@ def start_latest_settings(cycles: DataFrame, out: str, checkpoint: str, availabl
 
 def read_latest_settings(spark: SparkSession, out: str) -> DataFrame:
     """Current latest complete cycle and controls per wellbore."""
-    updates = spark.read.parquet(out)
+    updates = read_state(spark, out, UPDATES_SCHEMA)
     return updates.groupBy("wellbore_id").agg(F.max("best").alias("b")).select(
         "wellbore_id", "b.start_time", "b.cycle_index", "b.date_calc", "b.last_close", "b.last_open")

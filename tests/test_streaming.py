@@ -8,6 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from liftwise.schema import CYCLE_CALC_SCHEMA
 from liftwise.operators import merge as mg
 from liftwise.operators.examples import LANDING_PREFIX, STORE_PREFIX, rows_under
 from liftwise.plans import streams
@@ -127,3 +128,9 @@ def test_registered_streams_on_the_tables(spark, sf001, scratch):
     # Running again over the same folder adds nothing.
     again = streams.landing_stream_ingest(spark, sf001, out_dir=os.path.join(scratch, "b"))
     assert again.count() == store_rows.count()
+
+
+def test_last_settings_without_complete_cycles_are_empty(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    spark.createDataFrame([], CYCLE_CALC_SCHEMA).write.parquet(os.path.join(root, "cycle_calc.parquet"))
+    assert streams.streaming_last_settings(spark, root, out_dir=os.path.join(scratch, "out")).count() == 0
