@@ -27,9 +27,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD_BYTES = bytes(0 if b in BREAKS + b" \t" else b for b in bytes(range(256)).lower())
 IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
 
-COUNTERS = 1 << 19  # of a partition's summary
+COUNTERS = 1 << 17  # of a partition's summary
 HELD_RUNS = 1 << 22  # that a task collects before it adds up equal ones
-HELD_PHRASES = 1 << 20
+HELD_PHRASES = 1 << 19
 FILTER_BITS = 1 << 27  # of the filter that tells survivors, 16 MB at any size of the corpus
 RANKED_AT_ONCE = 200_000
 
@@ -140,7 +140,11 @@ def surviving_hashes(texts: DataFrame, mass: int, longest: int, threshold: int)
     capacity = 1 + mass // (threshold * parts)
 
     def packed(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = added_up(hashes, [np.ones(len(h), np.int64) for h in hashes])
+        values = np.concatenate(hashes)
+        hashes.clear()
+        values.sort()
+        new = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        values, counts = values[new], np.diff(np.append(new, len(values)))
         part = (values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         return pa.RecordBatch.from_arrays(
@@ -158,7 +162,7 @@ def surviving_hashes(texts: DataFrame, mass: int, longest: int, threshold: int)
                 size += len(held[-1])
                 if size > HELD_RUNS:
                     yield packed(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield packed(held)
 
