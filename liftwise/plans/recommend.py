@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftwise.operators import caller_model, fitting, policy, replay
+from liftwise.operators import examples as ex
 from liftwise.operators import value_model as vm
 from liftwise.operators import well_state as ws
 from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
@@ -96,6 +97,16 @@ REPORT_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in policy.REPORT_COLUMNS[1:]])
 
 
+# What the review of a new model compares, and the report's column for it.
+REVIEWED = {"rate_mse": "rate_mse", "speed_mse": "speed_mse", "dmcfd": "dmcfd", "diff_close": "diff_cr_pct_end_flow",
+            "diff_open": "diff_csg_minus_line"}
+REVIEW_SCHEMA = T.StructType(
+    [T.StructField("uwi", T.StringType())]
+    + [T.StructField(prefix + name, T.DoubleType()) for name in REVIEWED for prefix in ("old_", "new_")]
+    + [T.StructField("reversed", T.BooleanType())])
+LEAST_MOVE = 1e-6  # of a control, to have a direction
+
+
 def publish_report(report: DataFrame, folder: str, run_date: dt.date, show: int = 0) -> DataFrame:
     """Write the report as CSV under ``folder``, named by run date, and return it read back.
 
@@ -138,6 +149,37 @@ def fitted_recommendation_job(spark: SparkSession, root: str, out_dir: str | Non
     return publish_report(report, folder, run_date or dt.date.today())
 
 
+def model_change_review_job(spark: SparkSession, root: str, min_steps: int = ws.DEFAULT_MIN_STEPS) -> DataFrame:
+    """Per well the errors and suggested settings of the newest value model beside those of the one before it.
+
+    ``reversed`` tells wells in which the two models move a control in opposite
+    directions. Wells need ``min_steps`` examples; with fewer than two models there are no rows.
+    """
+    terms = read_table(spark, root, "model_terms")
+    newest = (terms.groupBy("model_id").agg(F.max("saved_at").alias("saved"))
+              .orderBy(F.desc("saved"), F.desc("model_id")).limit(2).collect())
+    if len(newest) < 2:
+        return spark.createDataFrame([], REVIEW_SCHEMA)
+    wide = ex.wells_with_examples(examples_of(spark, root), min_steps)
+    sides = []
+    for prefix, row in zip(("new_", "old_"), newest):
+        model = vm.load_model(terms, row["model_id"])
+        predicted = wide.select("uwi", "rate", "speed", model.predict("rate").alias("pred_rate"),
+                                model.predict("speed").alias("pred_speed"))
+        errors = vm.error_report(predicted, "uwi")
+        report = policy.recommendations(policy.search_iterates(wide, model, min_steps=min_steps))
+        sides.append(errors.join(report, "uwi").select(
+            "uwi", *(F.col(column).alias(prefix + name) for name, column in REVIEWED.items())))
+
+    def opposite(name: str) -> F.Column:
+        old, new = F.col(f"old_{name}"), F.col(f"new_{name}")
+        moved = (F.abs(old) > LEAST_MOVE) & (F.abs(new) > LEAST_MOVE)
+        return F.coalesce(moved & (F.signum(old) != F.signum(new)), F.lit(False))
+
+    both = sides[0].join(sides[1], "uwi").withColumn("reversed", opposite("diff_close") | opposite("diff_open"))
+    return both.select(REVIEW_SCHEMA.names)
+
+
 def top_uplift(spark: SparkSession, root: str, k: int = 20, model_id: int | None = None) -> DataFrame:
     """The k wells with the largest predicted gain from the suggested settings."""
     return policy.top_uplift(recommendation_report(spark, root, model_id), k)
