@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.operators.examples import BACK, FEATURE_ARRAY, STEP
@@ -91,14 +91,21 @@ class RunningMeansModel:
         return rate, speed + opening - 2 * close, mean.copy()
 
 
+def inputs_array() -> Column:
+    """An example's 79 inputs as one array."""
+    return F.concat(FEATURE_ARRAY, F.array(NEXT_CLOSE, NEXT_OPEN))
+
+
 def _in_order(wide: DataFrame) -> DataFrame:
     """Every well's examples in one partition, in order."""
-    inputs = F.concat(FEATURE_ARRAY, F.array(NEXT_CLOSE, NEXT_OPEN)).alias("inputs")
-    return wide.select("uwi", STEP, BACK, inputs).repartition("uwi").sortWithinPartitions("uwi", STEP)
+    return wide.select("uwi", STEP, BACK, inputs_array().alias("inputs")).repartition("uwi").sortWithinPartitions("uwi", STEP)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool, np.ndarray]]:
-    """Per batch and well the rows, whether the well begins with them, and their inputs."""
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool, np.ndarray]]:
+    """Per batch and well the rows, whether the well begins with them, and their inputs.
+
+    The first column tells wells (or other stretches of rows) apart, and the fourth holds the inputs.
+    """
     before = None
     for batch in batches:
         if not len(batch):
@@ -115,7 +122,7 @@ def score_with_model(wide: DataFrame, model: SequenceModel) -> DataFrame:
     """uwi, step, pred_rate and pred_speed of every example, as one pass over its well's whole history gives them."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
-        for rows, first, inputs in _stretches(batches):
+        for rows, first, inputs in stretches(batches):
             rate, speed, state = model.run(None if first else state, inputs)
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(rate), pa.array(speed)],
                                              ["uwi", "step", "pred_rate", "pred_speed"])
@@ -127,7 +134,7 @@ def last_states(wide: DataFrame, model: SequenceModel) -> DataFrame:
     """uwi, the model's state before the well's last example (pickled), and that example's inputs."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
-        for rows, first, inputs in _stretches(batches):
+        for rows, first, inputs in stretches(batches):
             state = None if first else state
             last = rows.column(2)[len(rows) - 1].as_py() == 0
             earlier = inputs[:-1] if last else inputs

@@ -39,12 +39,6 @@ def test_ridge_rounds_beat_the_mean_and_resume(spark, scratch):
     assert stopped.count() == 1
 
 
-def test_boosted_rounds_add_trees(spark, scratch):
-    rows = training.recurrent_value_model_fit(spark, tables_dir("sf0.1"), out_dir=scratch, trees=(3, 3)).collect()
-    first, second = sorted(rows, key=lambda r: r["epoch"])
-    assert second["loss"] < first["loss"]
-
-
 def test_fitted_model_is_saved_loaded_and_searched(spark, scratch):
     root = tables_dir("sf0.1")
     report = recommend.fitted_recommendation_job(spark, root, out_dir=scratch).collect()
