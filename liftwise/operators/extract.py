@@ -126,7 +126,12 @@ def cycle_extract(cycles: DataFrame, wells: DataFrame, sections: DataFrame, obje
     bores = wells.filter(F.col("uwi").isNotNull()).select("wellbore_id", "uwi", "wellname", "spud_date")
     bores = bores.join(window, "uwi")
     joined = _cycles_in_window(complete_cycles(cycles).filter(F.col("date_calc") <= F.date_sub(F.lit(as_of), 1)), bores)
-    joined = joined.join(sections.select("wellbore_id", "casing_id", "tubing_id", "tubing_length_ft"),
+    return in_extract_columns(joined, sections)
+
+
+def in_extract_columns(cycles: DataFrame, sections: DataFrame) -> DataFrame:
+    """Cycles that carry their well's uwi, wellname and spud_date, in the columns of ``cycle_extract``."""
+    joined = cycles.join(sections.select("wellbore_id", "casing_id", "tubing_id", "tubing_length_ft"),
                          "wellbore_id", "left")
     values = {c: F.col(c) for c in MEASURED_FEATURES}
     values["plunger_speed"] = arrival_speed(F.col("plunger_arrival_flag"), F.col("plunger_speed"))
