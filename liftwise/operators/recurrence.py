@@ -1,8 +1,8 @@
 """A recurrent value model: a fixed recurrence over each well's examples and a ridge fit on its states.
 
-The recurrence keeps running means of a well's inputs and outcomes, and units that
-mix each example's distance from those means with their own last values. It
-forgets: after ``RecurrentLayer.warm_up`` examples nothing is left of where it began.
+The recurrence keeps running means and spreads of a well's inputs and outcomes, and
+units that mix each example's distance from those means with their own last values.
+It compares a well only with itself, so nothing is learned before the fit. It forgets: after ``RecurrentLayer.warm_up`` examples nothing is left of where it began.
 A long well is therefore cut into blocks that start that many examples early, so
 that a block is one task's work and no task reads a whole well.
 
@@ -13,7 +13,6 @@ a well as any other sequence model does, so scoring and the settings search take
 from __future__ import annotations
 
 import math
-import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,14 +29,15 @@ from liftwise.operators.caller_model import CONTROLS, PLACE, inputs_array, stret
 from liftwise.operators.examples import LABEL_RANGE, SECONDS_PER_DAY, STEP
 from liftwise.operators.sequence import BLOCK, DEFAULT_BLOCK_SIZE, OWN, POS, block_window
 from liftwise.schema import EXAMPLE_FEATURES
-from liftwise.streaming.files import read_state
 
 # The recurrence runs in Python workers that need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNITS = 64
-# Distances from the running means count up to this many standard deviations.
+# Distances from the running means count up to this many standard deviations, and a
+# standard deviation is at least this share of the mean's size (plus 1).
 MAX_DISTANCE = 5.0
+LEAST_SPREAD = 0.001
 # What a block's start may leave in its states, as a share of the values' size.
 FORGOTTEN = 1e-16
 
@@ -45,17 +45,16 @@ INPUTS = tuple([f"{name}_distance" for name in EXAMPLE_FEATURES] + ["close_squar
                + [f"unit_{i}" for i in range(UNITS)])
 EXPECTED = tuple(f"expected_{label}" for label in fitting.LABELS)
 
-State = tuple[int, np.ndarray, np.ndarray]
+State = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
 class RecurrentLayer:
-    """The fixed recurrence: ``scales`` are the inputs' usual distances from a well's mean.
+    """The fixed recurrence.
 
     Each example counts ``weight`` in the running means; before there are 1 / ``weight`` examples they are plain means.
     """
 
-    scales: np.ndarray
     weight: float = 0.01
     seed: int = 42
 
@@ -71,7 +70,7 @@ class RecurrentLayer:
         The weights of a unit's last values add up to a half, so differences between two states shrink.
         """
         draw = np.random.default_rng(self.seed)
-        inward = draw.normal(size=(len(self.scales), UNITS)) / math.sqrt(len(self.scales))
+        inward = draw.normal(size=(len(EXAMPLE_FEATURES), UNITS)) / math.sqrt(len(EXAMPLE_FEATURES))
         between = draw.normal(size=(UNITS, UNITS))
         return (inward, between / (2 * np.abs(between).sum(axis=0)), 0.2 * draw.normal(size=UNITS),
                 np.geomspace(1, 0.1, UNITS))
@@ -82,14 +81,15 @@ class RecurrentLayer:
         Without a state the well's first ``seen`` examples are left out.
         """
         values = np.column_stack([inputs, own_outcomes(inputs)])
-        seen, mean, units = state or (seen, values[0], np.zeros(UNITS))
-        moves = np.maximum(self.weight, 1 / np.arange(seen + 1, seen + len(values) + 1))
-        means = np.empty_like(values)
-        for i, move in enumerate(moves):
-            mean = means[i] = mean + move * (values[i] - mean)
+        seen, mean, variance, units = state or (seen, values[0], np.zeros(values.shape[1]), np.zeros(UNITS))
+        means, spreads = np.empty_like(values), np.empty_like(values)
+        for i, move in enumerate(np.maximum(self.weight, 1 / np.arange(seen + 1, seen + len(values) + 1))):
+            off = values[i] - mean
+            mean = means[i] = mean + move * off
+            variance = spreads[i] = (1 - move) * (variance + move * off ** 2)
+        spreads = np.maximum(np.sqrt(spreads), LEAST_SPREAD * (1 + np.abs(means)))
         width = inputs.shape[1]
-        distance = np.divide(inputs - means[:, :width], self.scales, out=np.zeros(inputs.shape), where=self.scales > 0)
-        distance = np.clip(distance, -MAX_DISTANCE, MAX_DISTANCE)
+        distance = np.clip((values - means) / spreads, -MAX_DISTANCE, MAX_DISTANCE)[:, :width]
         inward, between, offsets, speeds = self.weights
         drive = distance @ inward + offsets
         held = np.empty_like(drive)
@@ -97,7 +97,7 @@ class RecurrentLayer:
             units = held[i] = units + speeds * (np.tanh(row + units @ between) - units)
         close, opening = distance[:, CONTROLS].T
         found = np.column_stack([distance, close ** 2, opening ** 2, close * opening, held])
-        return means[:, width:], found, (seen + len(values), mean.copy(), units.copy())
+        return means[:, width:], found, (seen + len(values), mean.copy(), variance.copy(), units.copy())
 
 
 def own_outcomes(inputs: np.ndarray) -> np.ndarray:
@@ -122,29 +122,6 @@ class RecurrentModel:
         return rate, speed, state
 
 
-def usual_distances(wide: DataFrame) -> DataFrame:
-    """One row: the standard deviation of each input within wells, as an array; no row without examples."""
-    per_well = wide.select("uwi", F.posexplode(inputs_array()).alias("i", "v")).groupBy("uwi", "i").agg(
-        F.var_pop("v").alias("variance"), F.count("v").alias("n"))
-    scales = per_well.groupBy("i").agg(F.sqrt(F.sum(F.col("variance") * F.col("n")) / F.sum("n")).alias("scale"))
-    return scales.agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "scale"))), lambda s: s["scale"]).alias(
-        "scales")).where(F.size("scales") > 0)
-
-
-def saved_layer(spark: SparkSession, folder: str) -> RecurrentLayer | None:
-    """The layer whose scales ``folder`` holds."""
-    row = read_state(spark, os.path.join(folder, "scales"), "scales array<double>").first()
-    return RecurrentLayer(np.array(row["scales"])) if row else None
-
-
-def fit_layer(train: DataFrame, folder: str) -> RecurrentLayer:
-    """The layer saved in ``folder``, or else one with the scales of the training examples, which is saved there."""
-    spark = train.sparkSession
-    if saved_layer(spark, folder) is None:
-        usual_distances(train).coalesce(1).write.mode("append").parquet(os.path.join(folder, "scales"))
-    return saved_layer(spark, folder) or RecurrentLayer(np.ones(len(EXAMPLE_FEATURES)))
-
-
 def recurrent_inputs(wide: DataFrame, layer: RecurrentLayer, carry: tuple[str, ...] = (),
                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """uwi, step, ``carry``, the usual outcomes and ``INPUTS`` of every example."""
@@ -168,8 +145,8 @@ def recurrent_inputs(wide: DataFrame, layer: RecurrentLayer, carry: tuple[str, .
     return done.select("uwi", STEP, *carry, *EXPECTED, *(F.col("found")[i].alias(name) for i, name in enumerate(INPUTS)))
 
 
-def saved_recurrent_model(spark: SparkSession, folder: str, kind: str = "best",
-                          run_id: int | None = None) -> RecurrentModel | None:
-    """The recurrent model that ``folder`` names last as ``kind`` ('latest' or 'best')."""
-    model, layer = fitting.saved_model(spark, folder, kind, run_id), saved_layer(spark, folder)
-    return RecurrentModel(layer, [fitting.line(model, label) for label in fitting.LABELS]) if model and layer else None
+def saved_recurrent_model(spark: SparkSession, folder: str, kind: str = "best", run_id: int | None = None,
+                          layer: RecurrentLayer = RecurrentLayer()) -> RecurrentModel | None:
+    """The recurrent model that ``folder`` names last as ``kind`` ('latest' or 'best'), fitted on the states of ``layer``."""
+    model = fitting.saved_model(spark, folder, kind, run_id)
+    return RecurrentModel(layer, [fitting.line(model, label) for label in fitting.LABELS]) if model else None

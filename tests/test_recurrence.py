@@ -18,7 +18,7 @@ def examples(spark):
 
 def test_blocks_give_the_states_of_one_pass(spark, examples):
     """With blocks of 800 examples a well is cut into several; one pass over the whole well gives the same."""
-    layer = recurrence.RecurrentLayer(np.array(recurrence.usual_distances(examples).first()["scales"]), weight=0.05)
+    layer = recurrence.RecurrentLayer(weight=0.05)
     assert layer.warm_up < 800
     got = recurrence.recurrent_inputs(examples, layer, block_size=800).toPandas().sort_values(["uwi", "step"])
     wells = examples.select("uwi", "step", recurrence.inputs_array().alias("x")).toPandas().sort_values(["uwi", "step"])
@@ -31,7 +31,7 @@ def test_blocks_give_the_states_of_one_pass(spark, examples):
 
 
 def test_later_examples_change_nothing():
-    layer = recurrence.RecurrentLayer(np.ones(79))
+    layer = recurrence.RecurrentLayer()
     rows = np.random.default_rng(1).normal(50, 9, size=(300, 79))
     whole, first = layer.run(None, rows), layer.run(None, rows[:120])
     rest = layer.run(first[2], rows[120:])
