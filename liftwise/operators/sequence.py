@@ -17,10 +17,12 @@ helpers avoid that:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftwise.session import job_folder
+from liftwise.sources.tables import saved
+
 POS = "pos"
 SEQ_LEN = "seq_len"
 BLOCK = "_block"
@@ -60,12 +62,13 @@ def with_positions(df: DataFrame, key: str, order: list[str],
     mid = F.monotonically_increasing_id()
     # The chunk counts and the rows must come from one and the same range
     # partitioning: two exchanges would each sample their own bounds. The
-    # tagged rows are therefore persisted and read by both branches.
-    tagged = ranged.withColumn("_mid", mid).select(
+    # tagged rows are therefore written once, to the shared folder, and read by
+    # both branches; the counts read the key and two numbers only.
+    tagged = saved(ranged.withColumn("_mid", mid).select(
         "*",
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
-    ).drop("_mid", "_tie", "_seq").persist(StorageLevel.MEMORY_AND_DISK)
+    ).drop("_mid", "_tie", "_seq"), job_folder(df.sparkSession, "positions"))
 
     # One row per partition and key: how many rows it holds and where they start.
     chunks = tagged.groupBy("_pid", key).agg(
@@ -76,8 +79,7 @@ def with_positions(df: DataFrame, key: str, order: list[str],
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
         F.sum("_cnt").over(Window.partitionBy(key)).alias(SEQ_LEN),
     )
-    # Counting the chunk table reads the persisted rows once (which fills the
-    # cache the join reads next); it is broadcast only below the limit.
+    # The chunk table is broadcast only below the limit.
     if chunks.count() <= CHUNK_BROADCAST_ROWS:
         chunks = F.broadcast(chunks)
     joined = tagged.join(chunks, ["_pid", key])

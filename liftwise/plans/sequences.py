@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.operators import sequences as sq
@@ -15,6 +14,7 @@ from liftwise.plans.prepare import EXAMPLES_CTE_SQL, examples_of
 from liftwise.schema import EXAMPLE_FEATURES
 from liftwise.session import job_folder
 from liftwise.sources import snapshots
+from liftwise.sources.tables import saved
 
 
 def sequence_chunks(spark: SparkSession, root: str, min_steps: int = DEFAULT_MIN_STEPS) -> DataFrame:
@@ -56,14 +56,14 @@ def unpack_sequences(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def left_pad_batches(spark: SparkSession, root: str, batch_size: int = 4) -> DataFrame:
     """Well sequences in batches, padded at the front to the batch's longest well."""
-    # The sequences feed both the ranking of wells and the padding, so they are read once.
-    return sq.left_pad_batches(sequence_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK), batch_size)
+    # The sequences feed both the ranking of wells and the padding, so they are built once.
+    return sq.left_pad_batches(saved(sequence_rows(spark, root), job_folder(spark, "padded_batches")), batch_size)
 
 
 def preview_sequences(spark: SparkSession, root: str, n: int = 5, steps: int = 100) -> DataFrame:
     """The first few well sequences, each cut to its first steps."""
-    # The sequences feed both the choice of wells and the preview, so they are read once.
-    return sq.preview_sequences(sequence_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK), n, steps)
+    # The sequences feed both the choice of wells and the preview, so they are built once.
+    return sq.preview_sequences(saved(sequence_rows(spark, root), job_folder(spark, "previews")), n, steps)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names): the
