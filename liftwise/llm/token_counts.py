@@ -2,81 +2,77 @@
 
 A byte-level BPE tokenizer first cuts a text into pre-tokens and never merges
 across them, so a text's token count is the sum of its pre-tokens' piece
-counts. Each task counts the pieces of a distinct pre-token once, joins the
-counts to the pre-tokens of its documents and sums per document.
+counts. The pieces of each distinct pre-token are counted once, the counts are
+joined to how often each document has it, and summed per document. Most
+occurrences are those of a limited number of frequent pre-tokens, whose counts
+every task has at hand; only the others are shuffled for the join.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftwise.llm.tables import read_corpus
+from liftwise.llm.tables import read_corpus, shared_folder, stored
 
-REMEMBERED_PIECES = 300_000
+# Frequent pre-tokens are looked for in about this many documents. They decide what is
+# shuffled, not what is counted. Number and length bound the broadcast to about 10 MB.
+SAMPLED_DOCUMENTS = 20_000
+FREQUENT = 200_000
+FREQUENT_BYTES = 48
 WORD_SPACE = re.compile(r" (?=\S)")
 ODD_SPACE = re.compile(r" (?:\s|$)")
 TEXTS_AT_ONCE = 200
 LONG_TEXT = 1_000_000
 
 
-class PieceCounts:
-    """Piece counts of the distinct pre-tokens seen so far, and the sums over whole texts."""
+class Pieces:
+    """Cuts texts into pre-tokens and counts the pieces of a pre-token."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, int] = {"": 0}
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.whole_texts = any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added)
         contents = sorted((re.escape(t.content) for t in added), key=len, reverse=True)
         self.added = re.compile("|".join(contents)) if contents else None
 
-    def encoded_lengths(self, texts: list[str]) -> list[int]:
+    def counts(self, texts: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, parts: set[str]) -> None:
-        """Count the pieces of those ``parts`` not counted before, once each."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {"": 0}
-        new = [part for part in parts if part not in self.known]
-        self.known.update(zip(new, self.encoded_lengths(new)))
-
-    def of_texts(self, texts: list[str]) -> list[int]:
-        cut = [self.pre_tokens(text) for text in texts]
-        self.learn(set().union(*(parts for _, parts in cut)))
-        look_up = self.known.__getitem__
-        return [count + sum(map(look_up, parts)) for count, parts in cut]
-
-    def of_long_text(self, text: str) -> int:
-        """The same count for one text, cut into stretches that are counted one after the other."""
-        if self.added is not None and self.added.search(text):
-            return self.of_texts([text])[0]
-        total = first = 0
-        while first < len(text):
-            cut = WORD_SPACE.search(text, first + LONG_TEXT)
-            after = cut.start() if cut else len(text)
-            total += self.of_texts([text[first:after]])[0]
-            first = after
-        return total
-
-    def pre_tokens(self, text: str) -> tuple[int, list[str]]:
-        """Added tokens in the text, and the pieces of text between which no token can span."""
+    def frequencies(self, text: str) -> tuple[int, Counter]:
+        """Tokens that are no pre-token's pieces, and how often the text has each pre-token."""
         if self.added is None or not self.added.search(text):
-            return 0, cut_at_words(text)
+            found: Counter = Counter()
+            for stretch in stretches(text):
+                found.update(cut_at_words(stretch))
+            return 0, found
         if self.whole_texts:
-            return self.encoded_lengths([text])[0], []
-        found = len(self.added.findall(text))
-        return found, [part for between in self.added.split(text) for part in cut_at_words(between)]
+            return self.counts([text])[0], Counter()
+        return (len(self.added.findall(text)),
+                Counter(part for between in self.added.split(text) for part in cut_at_words(between)))
+
+
+def stretches(text: str) -> Iterator[str]:
+    """The text in stretches of bounded size, cut where a pre-token begins."""
+    first = 0
+    while first < len(text):
+        cut = WORD_SPACE.search(text, first + LONG_TEXT) if len(text) > LONG_TEXT else None
+        after = cut.start() if cut else len(text)
+        yield text[first:after]
+        first = after
 
 
 def cut_at_words(text: str) -> list[str]:
@@ -91,37 +87,92 @@ def cut_at_words(text: str) -> list[str]:
     return [first, *[" " + part for part in rest]]
 
 
-def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
+def piece_counts(pre_tokens: DataFrame, definition: str) -> DataFrame:
+    """pre_token and its number of pieces, for every row of ``pre_tokens``."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(definition)
+        for batch in batches:
+            found = pieces.counts(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["pre_token", "pieces"])
+
+    return pre_tokens.select("pre_token").mapInArrow(counted, "pre_token string, pieces long")
+
+
+def frequent_pieces(texts: DataFrame, definition: str) -> dict[str, int]:
+    """Piece counts of the pre-tokens that most of the sampled documents have."""
+    share = min(1.0, SAMPLED_DOCUMENTS / max(texts.count(), 1))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(definition)
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                documents: Counter = Counter()
+                for text in batch.column(0).slice(first, TEXTS_AT_ONCE).to_pylist():
+                    documents.update(pieces.frequencies(text)[1].keys())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(documents.keys(), pa.string()), pa.array(documents.values(), pa.int64())],
+                    ["pre_token", "documents"])
+
+    often = (texts.select("text").sample(share, seed=1).mapInArrow(cut, "pre_token string, documents long")
+             .where(F.octet_length("pre_token") <= FREQUENT_BYTES)
+             .groupBy("pre_token").agg(F.sum("documents").alias("documents")).where("documents > 1")
+             .orderBy(F.desc("documents"), "pre_token").limit(FREQUENT))
+    found = piece_counts(often, definition).toArrow()
+    return dict(zip(found.column(0).to_pylist(), found.column(1).to_pylist()))
+
+
+def count_tokens(documents: DataFrame, tokenizer_file: str, folder: str, limit: int = 512) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of every document.
 
     ``tokenizer_file`` is a byte-level BPE definition in the ``tokenizers`` JSON
     format without a prefix space. The counts are those of its library without
     begin or end tokens, truncation or padding; the strings of added tokens
     inside a text count as one token. A null or empty text has no bytes and no
-    tokens; repeated rows each get a row; other columns are ignored.
+    tokens; repeated rows each get a row; other columns are ignored. The rarer
+    pre-tokens of each document are written to ``folder``.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        definition = file.read()
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_pieces(texts, definition))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        pieces = PieceCounts(definition.value)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, known = Pieces(definition), frequent.value
         for batch in batches:
-            tokens = []
             for first in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = batch.column(2).slice(first, TEXTS_AT_ONCE).to_pylist()
-                short = iter(pieces.of_texts([text for text in texts if len(text) <= LONG_TEXT]))
-                tokens += [next(short) if len(text) <= LONG_TEXT else pieces.of_long_text(text) for text in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
-
-    text = F.coalesce("text", F.lit(""))
-    source = documents.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    schema = T.StructType([*source.schema.fields[:2], T.StructField("n_tokens", T.LongType())])
-    return source.mapInArrow(counted, schema).withColumn("over_limit", F.col("n_tokens") > limit)
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                tokens, ends, rare, times = [], [0], [], []
+                for text in part.column(2).to_pylist():
+                    total, found = pieces.frequencies(text)
+                    for pre_token, n in found.items():
+                        if pre_token in known:
+                            total += n * known[pre_token]
+                        else:
+                            rare.append(pre_token)
+                            times.append(n)
+                    tokens.append(total)
+                    ends.append(len(rare))
+                pairs = pa.StructArray.from_arrays([pa.array(rare, pa.string()), pa.array(times, pa.int64())],
+                                                   ["pre_token", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(tokens, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pairs)],
+                    ["doc_id", "n_bytes", "known_tokens", "rare"])
+
+    schema = T.StructType([*texts.schema.fields[:2], T.StructField("known_tokens", T.LongType()), T.StructField(
+        "rare", T.ArrayType(T.StructType([T.StructField("pre_token", T.StringType()), T.StructField("n", T.LongType())])))])
+    # Once written, the row numbers stay, so they tell repeated documents apart.
+    rows = stored(texts.mapInArrow(cut, schema).withColumn("row", F.monotonically_increasing_id()), folder, "pre_tokens")
+    rare = rows.select("row", F.inline("rare"))
+    sums = (rare.join(piece_counts(rare.select("pre_token").distinct(), definition), "pre_token")
+            .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rare_tokens")))
+    total = F.col("known_tokens") + F.coalesce("rare_tokens", F.lit(0))
+    return (rows.drop("rare").join(sums, "row", "left")
+            .select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit")))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document under the 50,000-piece byte-level vocabulary."""
     return count_tokens(read_corpus(spark, sf_dir, "documents"),
-                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), shared_folder(spark, "token_counts"))

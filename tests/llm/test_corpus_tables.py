@@ -126,14 +126,17 @@ def test_test_items_are_found_in_whole_texts(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 7), (None, 7), (6, 8)}
 
 
-def test_token_counts_equal_the_library(spark, documents, texts):
+@pytest.mark.parametrize("frequent", [0, 50, 200_000])
+def test_token_counts_equal_the_library(spark, documents, texts, scratch, monkeypatch, frequent):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)
+    monkeypatch.setattr(token_counts, "LONG_TEXT", 1_000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = ["a  b", " \n x", "x <|endoftext|>  y", "don't　stop \x1c", "é 漢字 😀 ", "tab\t end "]
     rows = [(i, t) for i, t in enumerate([*texts, *odd])]
     library = Tokenizer.from_file(path)
-    got = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
+    got = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path, scratch).collect()
     want = {i: len(library.encode(t or "", add_special_tokens=False)) for i, t in rows}
     assert {r["doc_id"]: r["n_tokens"] for r in got} == want
     assert all(r["over_limit"] == (r["n_tokens"] > 512) and r["n_bytes"] == len((rows[r["doc_id"]][1] or "").encode())
@@ -278,6 +281,17 @@ def test_chat_log_folds_and_reads_back(spark):
     assert [tuple(t) for t in back[None]["turns"]] == [("a\nb", "x")]
 
 
+def test_tokens_of_repeated_rows_and_clashing_names(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(None, "unheardof wordz", 5, "x")] * 3 + [(1, None, 6, "y")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row long, pre_token string")
+    got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_tokens"]) for r in
+                 token_counts.count_tokens(table, path, f"{scratch}/a").collect())
+    assert [r[:2] for r in got] == [(0, 15)] * 3 + [(1, 0)]
+    assert len({r[2] for r in got[:3]}) == 1 and got[0][2] > 2 and got[3][2] == 0
+    assert token_counts.count_tokens(table.limit(0), path, f"{scratch}/b").count() == 0
+
+
 def test_empty_tables_give_no_rows(spark, documents, scratch):
     none = documents.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
