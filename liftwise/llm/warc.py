@@ -18,14 +18,16 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.llm.tables import read_corpus, shared_folder
 
-SAMPLE_PER_SHARD = 50
+SAMPLED_IDS = 200_000
+MAX_RANGES = 10_000
 READ_BYTES = 1 << 20
 DATE = "2024-07-01T00:00:00Z"
 MANIFEST = "file string, records long, bytes long, sha256 string"
@@ -107,16 +109,42 @@ class RollingFiles:
             self.out = None
 
 
-def shard_limits(pages: DataFrame, rows_per_shard: int) -> np.ndarray:
-    """Page ids that cut the table into shards of about equal size, from a sample chosen by a hash of the id."""
-    rows = pages.count()
-    shards = -(-rows // rows_per_shard)
-    if shards < 2:
-        return np.zeros(0, np.int64)
-    share = min(1.0, SAMPLE_PER_SHARD * shards / rows)
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    ids = np.sort(sample.select("page_id").dropna().toArrow().column(0).to_numpy())
-    return np.unique(ids[(np.arange(1, shards) * len(ids)) // shards]) if len(ids) else ids
+class Shards:
+    """Which shard each page belongs to, as it follows from the page ids alone.
+
+    The limits of at most ``MAX_RANGES`` ranges come from a sample of fixed size,
+    chosen by a hash of the id; each range is cut further into steps of equal
+    width, so only a range whose ids leave a wide gap stays together. Pages without an id are dealt to shards of their own by their payload.
+    """
+
+    def __init__(self, pages: DataFrame, rows_per_shard: int):
+        rows, named, low, high = pages.agg(F.count("*"), F.count("page_id"), F.min("page_id"), F.max("page_id")).first()
+        self.unnamed = -(-(rows - named) // rows_per_shard)
+        wanted = max(-(-named // rows_per_shard), 1)
+        ranges = min(wanted, MAX_RANGES)
+        self.steps = -(-wanted // ranges)
+        self.limits = np.array([low or 0, high or 0], np.int64)
+        if ranges > 1:
+            share = int(min(1.0, SAMPLED_IDS / named) * (1 << 30))
+            sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < share).select("page_id").dropna().distinct()
+            ids = np.sort(sample.toArrow().column(0).to_numpy())
+            inner = ids[(np.arange(1, ranges) * len(ids)) // ranges] if len(ids) else ids
+            self.limits = np.unique(np.concatenate([self.limits, inner]))
+        self.number = self.unnamed + max(len(self.limits) - 1, 1) * self.steps
+
+    def of(self, page_id: Column, sha1: Column) -> Column:
+        limits, steps = self.limits, self.steps
+
+        @F.pandas_udf("int")
+        def place(ids: pd.Series) -> pd.Series:
+            known = ids.to_numpy()
+            own = np.clip(np.searchsorted(limits, known, side="right") - 1, 0, max(len(limits) - 2, 0))
+            low, high = limits[own].astype(float), limits[np.minimum(own + 1, len(limits) - 1)].astype(float)
+            step = (known.astype(float) - low) / np.maximum(high - low, 1) * steps
+            return pd.Series(own * steps + np.clip(step.astype(np.int64), 0, steps - 1))
+
+        return F.when(page_id.isNull(), F.pmod(F.xxhash64(sha1), F.lit(max(self.unnamed, 1))).cast("int")).otherwise(
+            self.unnamed + place(F.coalesce(page_id, F.lit(0))))
 
 
 def write_warc(pages: DataFrame, folder: str, rows_per_shard: int = 4_000, file_bytes: int = 64 << 20,
@@ -128,8 +156,8 @@ def write_warc(pages: DataFrame, folder: str, rows_per_shard: int = 4_000, file_
     is an empty payload, a null url leaves out the target header, and pages
     without an id come first. Repeated rows are each written; copies of the row
     that is the response are responses too. Other columns are ignored. A shard
-    of more than ``rows_per_shard`` rows is as long as it is, and a record larger
-    than ``file_bytes`` has a file of its own.
+    has about ``rows_per_shard`` rows (more where many share an id or ids leave
+    wide gaps), and a record larger than ``file_bytes`` has a file of its own.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
@@ -139,18 +167,13 @@ def write_warc(pages: DataFrame, folder: str, rows_per_shard: int = 4_000, file_
              .where(F.col("n") > 1))
     revisits = (pages.select("page_id", "sha1").join(first, F.col("sha1") == F.col("first_sha1"))
                 .where(~F.col("page_id").eqNullSafe(F.col("first_id"))).select("page_id", "sha1", "first_id").distinct())
-    limits = shard_limits(pages, rows_per_shard)
-
-    @F.pandas_udf("long")
-    def shard_of(ids):
-        known = ids.fillna(-(1 << 63)).to_numpy().astype(np.int64)
-        return type(ids)(np.searchsorted(limits, known, side="right"))
+    shards = Shards(pages, rows_per_shard)
 
     # A notice of each revisit travels to its page's shard, so the payloads are shuffled once.
     ordered = (pages.withColumn("first_id", F.lit(None).cast("long")).withColumn("is_page", F.lit(True))
                .unionByName(revisits.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
-               .select(shard_of("page_id").alias("shard"), "page_id", "is_page", "url", "html", "sha1", "first_id")
-               .repartition(2 * len(limits) + 1, "shard")
+               .select(shards.of(F.col("page_id"), F.col("sha1")).alias("shard"), "page_id", "is_page", "url", "html", "sha1", "first_id")
+               .repartitionById(shards.number, F.col("shard"))
                .sortWithinPartitions("shard", "page_id", "is_page", "url", "sha1"))
 
     files, path = open_folder(folder)

@@ -266,6 +266,17 @@ def test_archives_round_trip(spark, scratch):
     assert got == want
 
 
+def test_archive_shards_stay_even(spark, scratch, monkeypatch):
+    """Ids with one wide gap, whose range stays whole, and a third of the pages without any id."""
+    monkeypatch.setattr(warc, "MAX_RANGES", 4)
+    page_id = F.when(F.col("id") % 3 > 0, F.col("id") * F.when(F.col("id") < 1500, 1).otherwise(1 << 40))
+    pages = spark.range(3000).select(page_id.alias("page_id"), F.lit("u").alias("url"), F.col("id").cast("string").alias("html"))
+    files = warc.write_warc(pages, scratch, rows_per_shard=100).collect()
+    *others, largest = sorted(f["records"] for f in files)
+    assert sum(others) + largest == 3000 and largest <= 2000 / 4 + 1 and others[-1] < 200
+    assert warc.read_warc(spark, scratch).select("payload").distinct().count() == 3000
+
+
 def test_chat_log_folds_and_reads_back(spark):
     """A made-up log: streamed pieces, an edit, a regeneration that removes what followed, and control strings."""
     marks = r"<|im_end|><|im_start|>assistant <\| <\\|"
