@@ -9,9 +9,13 @@ row order; a small well gets a single part.
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +96,32 @@ def _file_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.schema(EXTRACT_FILE_SCHEMA).options(**CSV_READ_OPTIONS).option("enforceSchema", "false").csv(paths)
 
 
+def first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """path and header: the first line of every file that has one.
+
+    Each file is opened and read up to its first line break, however long it is.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                if path.startswith("file:"):
+                    files, name = LocalFileSystem(), re.sub("^file:/+", "/", path)
+                else:
+                    files, name = FileSystem.from_uri(quote(path, safe=":/@"))
+                start = b""
+                with files.open_input_stream(name) as stream:
+                    while not re.search(rb"[\r\n]", start) and (more := stream.read(1 << 14)):
+                        start += more
+                if start:
+                    found.append((path, re.split(rb"[\r\n]", start, maxsplit=1)[0].decode()))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)],
+                                             ["path", "header"])
+
+    # Without the content column only the files' names are listed.
+    return spark.read.format("binaryFile").load(paths).select("path").mapInArrow(read, "path string, header string")
+
+
 def header_positions(spark: SparkSession, paths: str | list[str], features=FEATURES) -> DataFrame:
     """Position of every needed feature in each file's header, counted after the identity columns.
 
@@ -99,11 +129,7 @@ def header_positions(spark: SparkSession, paths: str | list[str], features=FEATU
     are not the identity columns, or that lacks a needed name, raises an error
     when the result is computed.
     """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_line"), "value")
-    heads = lines.filter(F.col("block") == 0).groupBy("path").agg(
-        F.min_by("value", "_line").alias("header"))
+    heads = first_lines(spark, paths)
     names = F.split(F.col("header"), ",")
     identity = F.slice(names, 1, len(EXTRACT_IDENTITY))
     rest = F.slice(names, len(EXTRACT_IDENTITY) + 1, 1 << 20)
