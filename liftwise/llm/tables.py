@@ -20,12 +20,12 @@ def shared_folder(spark: SparkSession, job: str) -> str:
     return "/".join([checkpoint_root(spark), "runs", job, uuid.uuid4().hex])
 
 
-def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``folder`` and return it read back.
+def stored(df: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder``, with the writer's ``options``, and return it read back.
 
     Later steps start from the files, so a lost executor costs a reread and not
     the whole computation.
     """
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

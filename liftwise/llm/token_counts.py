@@ -103,15 +103,20 @@ def frequent_pieces(texts: DataFrame, definition: str) -> dict[str, int]:
     share = min(1.0, SAMPLED_DOCUMENTS / max(texts.count(), 1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(definition)
+        pieces, documents = Pieces(definition), Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(documents.keys(), pa.string()), pa.array(documents.values(), pa.int64())],
+                ["pre_token", "documents"])
+
         for batch in batches:
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                documents: Counter = Counter()
-                for text in batch.column(0).slice(first, TEXTS_AT_ONCE).to_pylist():
-                    documents.update(pieces.frequencies(text)[1].keys())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(documents.keys(), pa.string()), pa.array(documents.values(), pa.int64())],
-                    ["pre_token", "documents"])
+            for text in batch.column(0):
+                documents.update(pieces.frequencies(text.as_py())[1].keys())
+                if len(documents) > FREQUENT:
+                    yield counted()
+                    documents.clear()
+        yield counted()
 
     often = (texts.select("text").sample(share, seed=1).mapInArrow(cut, "pre_token string, documents long")
              .where(F.octet_length("pre_token") <= FREQUENT_BYTES)
@@ -121,6 +126,26 @@ def frequent_pieces(texts: DataFrame, definition: str) -> dict[str, int]:
     return dict(zip(found.column(0).to_pylist(), found.column(1).to_pylist()))
 
 
+def rare_tokens(rare: DataFrame, definition: str) -> DataFrame:
+    """row and tokens: the pieces of each rare pre-token times how often the row has it.
+
+    Equal pre-tokens meet in one task and follow each other, so each is counted
+    once (again where a batch ends) and its count joined to its rows. Long ones
+    are never among the frequent ones, however common, so they are spread by row.
+    """
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(definition)
+        for batch in batches:
+            distinct = batch.column("pre_token").dictionary_encode()
+            found = np.array(pieces.counts(distinct.dictionary.to_pylist()), np.int64)
+            tokens = found[distinct.indices.to_numpy()] * batch.column("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(tokens, pa.int64())], ["row", "tokens"])
+
+    spread = F.when(F.octet_length("pre_token") > FREQUENT_BYTES, F.pmod("row", F.lit(64)))
+    return (rare.repartition("pre_token", spread).sortWithinPartitions("pre_token")
+            .mapInArrow(joined, "row long, tokens long"))
+
+
 def count_tokens(documents: DataFrame, tokenizer_file: str, folder: str, limit: int = 512) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of every document.
 
@@ -163,10 +188,10 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, folder: str, limit:
     schema = T.StructType([*texts.schema.fields[:2], T.StructField("known_tokens", T.LongType()), T.StructField(
         "rare", T.ArrayType(T.StructType([T.StructField("pre_token", T.StringType()), T.StructField("n", T.LongType())])))])
     # Once written, the row numbers stay, so they tell repeated documents apart.
-    rows = stored(texts.mapInArrow(cut, schema).withColumn("row", F.monotonically_increasing_id()), folder, "pre_tokens")
-    rare = rows.select("row", F.inline("rare"))
-    sums = (rare.join(piece_counts(rare.select("pre_token").distinct(), definition), "pre_token")
-            .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rare_tokens")))
+    rows = stored(texts.mapInArrow(cut, schema).withColumn("row", F.monotonically_increasing_id()), folder, "pre_tokens",
+                  compression="zstd")
+    sums = rare_tokens(rows.select("row", F.inline("rare")), definition).groupBy("row").agg(
+        F.sum("tokens").alias("rare_tokens"))
     total = F.col("known_tokens") + F.coalesce("rare_tokens", F.lit(0))
     return (rows.drop("rare").join(sums, "row", "left")
             .select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit")))
