@@ -63,19 +63,23 @@ def _daily_delta(state: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         distinct_rows = batch.select(*ROW_COLUMNS).dropDuplicates().persist()
-        # At most DAY_BUCKETS small integers: the state partitions this batch touches.
-        buckets = [r[0] for r in distinct_rows.select(day_bucket()).distinct().collect()]
-        prior = (read_state(spark, rows_dir, ROWS_SCHEMA)
-                 .filter(F.col("day_bucket").isin(buckets) & (F.col("batch") < F.lit(batch_id)))
-                 .select(*ROW_COLUMNS))
-        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ROW_COLUMNS]
-        fresh = distinct_rows.alias("n").join(prior.alias("p"), same, "left_anti").persist()
-        seen_cycles = prior.select("date_calc", "wellbore_id", "cycle_index").distinct()
-        seen_wells = prior.select("date_calc", "wellbore_id").distinct()
+        fresh = distinct_rows
+        # The first batch has none before it, so all its rows are new.
+        if batch_id > 0:
+            # At most DAY_BUCKETS small integers: the state partitions this batch touches.
+            buckets = [r[0] for r in distinct_rows.select(day_bucket()).distinct().collect()]
+            prior = (read_state(spark, rows_dir, ROWS_SCHEMA)
+                     .filter(F.col("day_bucket").isin(buckets) & (F.col("batch") < F.lit(batch_id)))
+                     .select(*ROW_COLUMNS))
+            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ROW_COLUMNS]
+            fresh = distinct_rows.alias("n").join(prior.alias("p"), same, "left_anti").persist()
         cycles = fresh.select("date_calc", "wellbore_id", "cycle_index").distinct()
         wells = fresh.select("date_calc", "wellbore_id").distinct()
-        cycles = cycles.join(seen_cycles, ["date_calc", "wellbore_id", "cycle_index"], "left_anti")
-        wells = wells.join(seen_wells, ["date_calc", "wellbore_id"], "left_anti")
+        if batch_id > 0:
+            seen_cycles = prior.select("date_calc", "wellbore_id", "cycle_index").distinct()
+            seen_wells = prior.select("date_calc", "wellbore_id").distinct()
+            cycles = cycles.join(seen_cycles, ["date_calc", "wellbore_id", "cycle_index"], "left_anti")
+            wells = wells.join(seen_wells, ["date_calc", "wellbore_id"], "left_anti")
         counted = (F.col("is_partial_cycle") == 0) & is_finite("gas_per_cycle")
         by_rows = fresh.groupBy("date_calc").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -85,8 +89,9 @@ def _daily_delta(state: str):
         delta = by_rows.join(by_cycles, "date_calc", "left").join(by_wells, "date_calc", "left")
         (delta.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(delta_dir))
+        # Rows of a bucket are brought together first. Otherwise every task writes a small file for every bucket.
         (fresh.select("*", day_bucket().alias("day_bucket"), F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .hint("rebalance", F.col("day_bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day_bucket", "batch").parquet(rows_dir))
         fresh.unpersist()
         distinct_rows.unpersist()

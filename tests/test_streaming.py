@@ -46,6 +46,21 @@ def test_daily_totals_survive_restart_and_repeats(spark, odd, scratch):
                      streams.STREAMING_FLEET_DAILY_TOTALS_SQL, ["date_calc"])
 
 
+def test_daily_totals_write_a_file_per_bucket_not_per_task(spark, scratch):
+    """Made-up cycles of 20 days in 40 files, so that many tasks have rows of each day."""
+    inbox, state = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    days = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 20).cast("int"))
+    made = {"wellbore_id": F.col("id") % 7, "cycle_index": F.col("id"), "date_calc": days, "gas_per_cycle": F.lit(1.0),
+            "start_time": days.cast("timestamp_ntz"), "is_partial_cycle": F.lit(0)}
+    spark.range(4000).repartition(40).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                               for f in CYCLE_CALC_SCHEMA)).write.parquet(inbox)
+    cs.start_daily_totals(cs.cycle_stream(spark, inbox), state, os.path.join(scratch, "ck")).awaitTermination()
+    files = [name for _, _, names in os.walk(os.path.join(state, "rows")) for name in names if name.startswith("part-")]
+    assert len(files) <= 2 * 20
+    totals = cs.read_daily_totals(spark, state).collect()
+    assert len(totals) == 20 and {(r["rows"], r["cycles"], r["wells"], r["gas_mcf"]) for r in totals} == {(200, 200, 7, 200.0)}
+
+
 def test_latest_settings_survive_restart(spark, odd, scratch):
     cycles = read_table(spark, odd, "cycle_calc")
     files = _split_parquet(cycles, scratch, 3)
