@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from liftwise.operators.examples import LANDING_PREFIX, STORE_PREFIX, build_examples, examples_as_arrays, rows_under
 from liftwise.operators.merge import KEY, store_object_key
+from liftwise.operators.sequence import broadcast_small
 from liftwise.schema import FEATURES
 from liftwise.session import job_folder
 from liftwise.sources.tables import read_table
@@ -33,6 +34,12 @@ def latest_landed(landed: DataFrame) -> DataFrame:
     return landed.groupBy(*KEY).agg(best).select(*KEY, "best.*")
 
 
+def rows_of_changed_wells(rows: DataFrame, batches: list[int]) -> DataFrame:
+    """All stored rows of the wells that have rows in ``batches``."""
+    changed = rows.where(F.col("ingest_batch").isin(batches)).select("well_bucket", "uwi").distinct()
+    return rows.join(broadcast_small(changed), ["well_bucket", "uwi"], "left_semi")
+
+
 def refresh_examples(spark: SparkSession, store: str, target: str) -> None:
     """Bring the examples under ``target`` up to date with the batches of ``store``.
 
@@ -44,8 +51,7 @@ def refresh_examples(spark: SparkSession, store: str, target: str) -> None:
     new = [number for number in batches if not path_exists(spark, f"{target}/_done_{number}")]
     if not new:
         return
-    changed = rows.where(F.col("ingest_batch").isin(new)).select("well_bucket", "uwi").distinct()
-    history = rows.join(changed, ["well_bucket", "uwi"], "left_semi").withColumn("object_key", store_object_key(F.col("uwi")))
+    history = rows_of_changed_wells(rows, new).withColumn("object_key", store_object_key(F.col("uwi")))
     (examples_as_arrays(build_examples(history)).withColumn("version", F.lit(new[-1]))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(target))
     for number in new:
@@ -56,7 +62,7 @@ def read_examples(spark: SparkSession, target: str) -> DataFrame:
     """Each well's examples in their last version."""
     saved = read_state(spark, target, EXAMPLES_SCHEMA)
     last = saved.groupBy("uwi").agg(F.max("version").alias("version"))
-    return saved.join(last, ["uwi", "version"]).drop("version")
+    return saved.join(broadcast_small(last), ["uwi", "version"]).drop("version")
 
 
 def examples_refresh_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
