@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from liftwise.operators.unseen_wells import well_folds
+from liftwise.operators import fitting, recurrence
+from liftwise.operators.unseen_wells import models_of_other_folds, predicted, well_folds
 from liftwise.plans.prepare import examples_of
 from liftwise.plans.training import unseen_well_error_job
 from tests.conftest import tables_dir
@@ -37,3 +38,20 @@ def test_models_of_other_wells_beat_repeating_the_last_outcome(spark):
 
 def test_no_rows_for_a_single_well(spark, sf001):
     assert unseen_well_error_job(spark, sf001, min_steps=10 ** 6).count() == 0
+
+
+def test_models_from_sums_equal_those_fitted_on_the_rows(spark):
+    """Made-up inputs in three folds, with labels that do not count and an input that never varies."""
+    draw = np.random.default_rng(1)
+    values = draw.normal(size=(900, len(recurrence.INPUTS)))
+    values[:, 5] = 0.3
+    usual = draw.uniform(100, 900, size=(900, 2))
+    labels = np.where(draw.random((900, 2)) < 0.2, 0.0, usual + 40 * values[:, :2] + draw.normal(size=(900, 2)))
+    names = ["fold", *recurrence.INPUTS, *recurrence.EXPECTED, *fitting.LABELS]
+    rows = spark.createDataFrame([(i % 3, *map(float, row)) for i, row in enumerate(np.hstack([values, usual, labels]))], names)
+    inputs = rows.withColumns({"fold": F.col("fold").cast("int"), "uwi": F.lit("w"), "step": F.monotonically_increasing_id()}).persist()
+    got = predicted(inputs, models_of_other_folds(inputs)).where("fold = 1").orderBy("step").toPandas()
+    model = fitting.fit_all(inputs.where("fold != 1"), columns=recurrence.INPUTS)
+    want = model.transform(inputs.where("fold = 1")).orderBy("step").select("pred_rate", "pred_speed").toPandas()
+    inputs.unpersist()
+    assert len(got) == 300 and np.allclose(got[["pred_rate", "pred_speed"]], want, rtol=1e-7)
