@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.clean import arrival_speed
 from liftwise.functions.dates import date_days_since_1900, days_since_1900, parse_dd_mon_rr, utc_date
+from liftwise.operators.sequence import broadcast_small
 from liftwise.schema import CLOSE_TRIGGER, CYCLE_DOUBLES, FEATURES, MEASURED_FEATURES
 
 BACKFILL_START = dt.date(2010, 1, 1)
@@ -103,9 +104,9 @@ def _cycles_in_window(cycles: DataFrame, bores: DataFrame) -> DataFrame:
     so each kind has its own scan with its own earliest date.
     """
     starts = bores.groupBy("has_store").agg(F.min("start_date").alias("earliest")).collect()
-    # Wells are a dimension: Spark broadcasts them when their estimated size is
-    # under the broadcast threshold, else it shuffles and splits a skewed
-    # wellbore's partition.
+    # Wells are a dimension and broadcast, so that the cycles are not shuffled for
+    # this join. Only beyond the limit Spark shuffles and splits a skewed wellbore's partition.
+    bores = broadcast_small(bores)
     joined = None
     for has_store, earliest in starts or [(False, BACKFILL_START)]:
         part = cycles.filter(F.col("date_calc") >= F.lit(earliest)).join(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.operators.examples import EXAMPLES, FEATURE_ARRAY, STEP
-from liftwise.operators.sequence import POS, with_positions
+from liftwise.operators.sequence import BLOCK, POS, with_positions
 from liftwise.schema import EXAMPLE_FEATURES, FEATURES, LABELS, NEXT_CLOSE, NEXT_OPEN
 
 CHUNK_STEPS = 4096
@@ -34,9 +34,18 @@ def chunk_examples(wide: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame
     Each row also carries ``finite``: whether every value of the chunk is finite
     in single precision.
     """
+    return _packed(wide, F.floor(F.col(STEP) / F.lit(chunk_steps)).cast("long"))
+
+
+def chunk_blocks(wide: DataFrame) -> DataFrame:
+    """As ``chunk_examples``, of examples in blocks of ``CHUNK_STEPS`` steps, which are packed without another shuffle."""
+    return _packed(wide, F.col(BLOCK))
+
+
+def _packed(wide: DataFrame, chunk: Column) -> DataFrame:
     steps = wide.select(
         "uwi", STEP, F.col(EXAMPLES).cast("long").alias("num_time_steps"),
-        F.floor(F.col(STEP) / F.lit(chunk_steps)).cast("long").alias("chunk"),
+        chunk.alias("chunk"),
         F.concat(F.col(FEATURE_ARRAY), F.array(NEXT_CLOSE, NEXT_OPEN)).cast("array<float>").alias("x1"),
         _floats(LABELS).alias("y1"))
     grouped = steps.groupBy("uwi", "chunk").agg(

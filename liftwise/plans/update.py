@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftwise.operators import policy
 from liftwise.operators import sequences as sq
-from liftwise.operators.examples import STORE_PREFIX, build_examples, rows_under, wells_with_examples
+from liftwise.operators.examples import (
+    STORE_PREFIX, examples_from, last_cycles, ordered_cycles, rows_under, wells_with_examples)
 from liftwise.operators.extract import latest_versions
 from liftwise.operators.merge import store_object_key
-from liftwise.operators.well_state import DEFAULT_MIN_STEPS
+from liftwise.operators.well_state import DEFAULT_MIN_STEPS, DIAGNOSTIC_FRAME
 from liftwise.plans.extract import cycle_extract, default_as_of
 from liftwise.plans.recommend import publish_report, stored_model
 from liftwise.session import job_folder
@@ -43,11 +44,14 @@ def update_and_recommend_job(spark: SparkSession, root: str, out_dir: str | None
                                order=["start_time", "cycle_index"])
     if wells:
         landed = read_extract_files(spark, os.path.join(run, "landing", "*.csv"))
-        landing.merge_batch(store)(landed, landing.next_batch(spark, store))
+        landing.merge_batch(store, unique=True)(landed, landing.next_batch(spark, store))
     stored = read_state(spark, store, landing.STORE_SCHEMA)
-    examples = build_examples(stored.withColumn("object_key", store_object_key(stored["uwi"])))
-    snapshots.write_snapshot(sq.chunk_examples(wells_with_examples(examples, min_steps)),
+    cycles = ordered_cycles(stored.withColumn("object_key", store_object_key(stored["uwi"])))
+    examples = examples_from(cycles, block_size=sq.CHUNK_STEPS)
+    snapshots.write_snapshot(sq.chunk_blocks(wells_with_examples(examples, min_steps)),
                              os.path.join(folder, "snapshots"), as_of)
-    report = policy.recommendations(policy.search_iterates(examples, stored_model(spark, root, model_id),
+    # The search starts from a well's last examples, so the others need not be built again for it.
+    recent = examples_from(last_cycles(cycles, DIAGNOSTIC_FRAME[1]))
+    report = policy.recommendations(policy.search_iterates(recent, stored_model(spark, root, model_id),
                                                            min_steps=min_steps))
     return publish_report(report, run, as_of)

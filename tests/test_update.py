@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from liftwise.operators import policy
-from liftwise.operators.examples import STORE_PREFIX, build_examples, rows_under
+from liftwise.operators import sequences as sq
+from liftwise.operators.examples import (
+    STORE_PREFIX, build_examples, examples_from, last_cycles, ordered_cycles, rows_under)
 from liftwise.operators.extract import latest_versions
 from liftwise.operators.merge import KEY, store_object_key
+from liftwise.operators.well_state import DIAGNOSTIC_FRAME, fleet_speed_floor, recent_diagnostics
 from liftwise.plans import extract, recommend, update
 from liftwise.schema import FEATURES
 from liftwise.sources.tables import read_table
+from tests.conftest import norm
 
 
 def test_update_twice_gives_the_report_of_the_merged_store(spark, odd, scratch):
@@ -41,3 +46,23 @@ def test_latest_version_counts(spark):
                                  schema + ", date_calc string").withColumn("start_time", F.lit("t"))
     last = latest_versions(rows).collect()
     assert len(last) == 1 and math.isnan(last[0][FEATURES[1]])
+
+
+def test_cycles_are_ordered_once_for_snapshot_and_search(spark, odd):
+    """Sequences are packed without another shuffle, and a well's last cycles are enough for its search."""
+    stored = read_table(spark, odd, "extract_rows")
+    cycles, examples = ordered_cycles(stored), build_examples(stored)
+    packed = sq.chunk_blocks(examples_from(cycles, sq.CHUNK_STEPS))
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(uwi#\d+, \w+#", plan)) == 1
+    assert_same(packed, sq.chunk_examples(examples))
+    recent = examples_from(last_cycles(cycles, DIAGNOSTIC_FRAME[1]))
+    assert recent.count() == examples.where(F.col("back") <= DIAGNOSTIC_FRAME[1]).count() < examples.count()
+    assert_same(fleet_speed_floor(recent, 1), fleet_speed_floor(examples, 1))
+    assert_same(recent_diagnostics(recent, 1), recent_diagnostics(examples, 1))
+
+
+def assert_same(got, want):
+    def rows(frame):
+        return sorted(repr(norm(tuple(row))) for row in frame.collect())
+    assert rows(got) == rows(want) != []
